@@ -169,8 +169,13 @@ def event_name(gp_name: str | Column, aliases: Mapping[str, str] = EVENT_ALIASES
 
 
 def round_even(c: str | Column, places: int) -> Column:
-    """Round half to even, as the published figures are rounded."""
-    return F.bround(col_(c), places)
+    """Round half to even at ``places`` decimals, as rint(x * 10^places) / 10^places.
+
+    Scaling first and rounding the scaled double to the nearest even integer
+    is how array libraries round, so figures agree with them to the last digit.
+    """
+    scale = float(10 ** places)
+    return F.rint(col_(c) * F.lit(scale)) / F.lit(scale)
 
 
 def trunc_int(c: str | Column) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.operators import features
+from pitwall.operators import features, laps, profiles, standings
 from pitwall.sources.tables import Tables
 
 
@@ -86,3 +86,117 @@ def qualifying_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """The qualifying ranker's training table."""
     t = Tables(spark, base_dir)
     return features.qualifying_features(t.qualifying_results, t.circuits)
+
+
+def clean_laps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Timed laps of every session over one minute, repeats removed."""
+    return laps.clean_laps(Tables(spark, base_dir).laps)
+
+
+def lap_trace(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lap-time traces of the first five driver codes per session."""
+    return laps.lap_trace(Tables(spark, base_dir).laps)
+
+
+def tyre_by_lap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compound, stint and tyre age for every clean lap."""
+    return laps.tyre_by_lap(Tables(spark, base_dir).laps)
+
+
+def session_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean laps, drivers and best lap per session."""
+    return laps.session_summary(Tables(spark, base_dir).laps)
+
+
+def session_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drivers present in each session's lap data."""
+    return laps.session_drivers(Tables(spark, base_dir).laps)
+
+
+def fastest_lap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quickest clean lap of each session."""
+    return laps.fastest_lap(Tables(spark, base_dir).laps)
+
+
+def pace_top10(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten drivers with the lowest mean clean lap per session."""
+    return laps.pace_top10(Tables(spark, base_dir).laps)
+
+
+def lap_telemetry(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Telemetry of each driver's fastest race lap."""
+    t = Tables(spark, base_dir)
+    return laps.lap_telemetry(t.laps, t.telemetry)
+
+
+def session_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Race classification per event."""
+    return laps.session_results(Tables(spark, base_dir).race_results)
+
+
+def event_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lap-timing event name of every scheduled race."""
+    return laps.event_keys(Tables(spark, base_dir).race_calendar)
+
+
+def season_progress(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Races completed, total and remaining per season as of the default date."""
+    return standings.season_progress(Tables(spark, base_dir).race_calendar)
+
+
+def gap_to_leader(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Points gap to the leader in every standings snapshot."""
+    return standings.gap_to_leader(Tables(spark, base_dir).driver_standings)
+
+
+def driver_strength(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Relative driver strength per snapshot."""
+    return standings.driver_strength(Tables(spark, base_dir).driver_standings)
+
+
+def standings_top(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top ten of each season's latest standings."""
+    return standings.standings_top(Tables(spark, base_dir).driver_standings)
+
+
+def head_to_head(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All driver pairs of each season's latest standings with the points gap."""
+    return standings.head_to_head(Tables(spark, base_dir).driver_standings)
+
+
+def next_race(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The next race to predict per season, with its circuit type."""
+    t = Tables(spark, base_dir)
+    return standings.next_race(t.race_calendar, t.circuits)
+
+
+def roster_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Roster details for the drivers of the current standings."""
+    t = Tables(spark, base_dir)
+    return standings.roster_lookup(t.driver_standings, t.roster)
+
+
+def grid_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Grid slots held by more than one entrant."""
+    return standings.grid_conflicts(Tables(spark, base_dir).race_results)
+
+
+def starting_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Roster numbered into a starting grid by championship points."""
+    t = Tables(spark, base_dir)
+    return standings.starting_grid_from_points(t.roster, t.driver_standings)
+
+
+def driver_profile_raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unscaled six-dimension driver profiles."""
+    return profiles.driver_profile_raw(Tables(spark, base_dir).race_results)
+
+
+def driver_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Driver profiles scaled 0-100 within each series."""
+    return profiles.driver_profile(Tables(spark, base_dir).race_results)
+
+
+def profile_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each driver's strongest and weakest dimension."""
+    return profiles.profile_extremes(Tables(spark, base_dir).race_results)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.operators import features, laps, profiles, standings
+from pitwall.sources import feed, store
 from pitwall.sources.tables import Tables
 
 
@@ -200,3 +201,77 @@ def driver_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def profile_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each driver's strongest and weakest dimension."""
     return profiles.profile_extremes(Tables(spark, base_dir).race_results)
+
+
+def ingest_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landed payload: ok, empty or failed."""
+    return feed.ingest_status(Tables(spark, base_dir).feed_payloads)
+
+
+def ingest_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed schedule from the latest usable schedule payloads."""
+    return feed.ingest_schedule(Tables(spark, base_dir).feed_payloads)
+
+
+def ingest_driver_standings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed driver standings per snapshot from landed payloads."""
+    return feed.ingest_driver_standings(Tables(spark, base_dir).feed_payloads)
+
+
+def ingest_constructor_standings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed constructor standings per snapshot from landed payloads."""
+    return feed.ingest_constructor_standings(Tables(spark, base_dir).feed_payloads)
+
+
+def ingest_race_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed race results from each season's latest usable results payload."""
+    return feed.ingest_race_results(Tables(spark, base_dir).feed_payloads)
+
+
+def ingest_qualifying(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed qualifying results from each season's latest usable qualifying payload."""
+    return feed.ingest_qualifying(Tables(spark, base_dir).feed_payloads)
+
+
+def ingest_current_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current entrants per series from the timing feed."""
+    return feed.ingest_current_drivers(Tables(spark, base_dir).feed_payloads)
+
+
+def latest_completed_round(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Highest round with race results per season in the feed."""
+    return feed.latest_completed_round(Tables(spark, base_dir).feed_payloads)
+
+
+def constructor_standings_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current constructors' table per season from the landed feed."""
+    return feed.constructor_standings_latest(Tables(spark, base_dir).feed_payloads)
+
+
+def roster_code_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Roster codes that differ from the feed's code for the same name."""
+    t = Tables(spark, base_dir)
+    return feed.roster_code_mismatches(t.roster, t.feed_payloads)
+
+
+def season_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored results of seasons 2020 to 2026 as one table."""
+    return store.season_history(Tables(spark, base_dir).race_results)
+
+
+def refresh_seasons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The results store after an incremental refresh from landed payloads."""
+    t = Tables(spark, base_dir)
+    return store.refresh_seasons(t.race_results, t.feed_payloads)
+
+
+def refresh_qualifying_seasons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The qualifying store after an incremental refresh from landed payloads."""
+    t = Tables(spark, base_dir)
+    return store.refresh_qualifying_seasons(t.qualifying_results, t.feed_payloads)
+
+
+def season_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored rows, highest round and last good fetch per series and year."""
+    t = Tables(spark, base_dir)
+    return store.season_status(t.race_results, t.feed_payloads)

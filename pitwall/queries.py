@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.operators import features, laps, profiles, standings
+from pitwall.operators import entries, features, laps, profiles, standings
 from pitwall.sources import feed, store
 from pitwall.sources.tables import Tables
 
@@ -275,3 +275,37 @@ def season_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored rows, highest round and last good fetch per series and year."""
     t = Tables(spark, base_dir)
     return store.season_status(t.race_results, t.feed_payloads)
+
+
+def constructor_fallback_race(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Midfield stand-in for race team features of new or little-raced teams."""
+    t = Tables(spark, base_dir)
+    return entries.constructor_fallback_race(features.race_features(t.race_results, t.circuits), t.roster)
+
+
+def constructor_fallback_qualifying(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Midfield stand-in for the qualifying pace of new or little-raced teams."""
+    t = Tables(spark, base_dir)
+    return entries.constructor_fallback_qualifying(
+        features.qualifying_features(t.qualifying_results, t.circuits), t.roster)
+
+
+def rookie_fallback(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Field-average qualifying form for listed rookies."""
+    t = Tables(spark, base_dir)
+    return entries.rookie_fallback(features.qualifying_features(t.qualifying_results, t.circuits), t.roster)
+
+
+def race_entry_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scoring rows for each series' next race."""
+    t = Tables(spark, base_dir)
+    return entries.race_entry_features(features.race_features(t.race_results, t.circuits), t.roster,
+                                       t.driver_standings, t.race_calendar, t.circuits)
+
+
+def qualifying_entry_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scoring rows for each series' next qualifying session."""
+    t = Tables(spark, base_dir)
+    return entries.qualifying_entry_features(
+        features.qualifying_features(t.qualifying_results, t.circuits), t.roster, t.race_calendar,
+        t.circuits)

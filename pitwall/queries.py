@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.operators import entries, features, laps, profiles, standings
+from pitwall.operators import entries, features, forecast, laps, profiles, standings
+from pitwall.plans import standings_overview as overview
 from pitwall.sources import feed, store
 from pitwall.sources.tables import Tables
 
@@ -309,3 +310,15 @@ def qualifying_entry_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return entries.qualifying_entry_features(
         features.qualifying_features(t.qualifying_results, t.circuits), t.roster, t.race_calendar,
         t.circuits)
+
+
+def title_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drivers' title odds per standings snapshot, 10,000 simulated seasons each."""
+    t = Tables(spark, base_dir)
+    return forecast.title_forecast(t.driver_standings, t.race_calendar)
+
+
+def standings_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest standings per season with progress, leader gap and strength."""
+    t = Tables(spark, base_dir)
+    return overview.standings_overview(t.driver_standings, t.race_calendar)

@@ -10,14 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import hashlib
-import os
-
-from pitwall.operators import entries, features, forecast, laps, models, profiles, standings
+from pitwall.operators import entries, explain, features, forecast, laps, models, profiles, standings
 from pitwall.plans import modeling
 from pitwall.plans import standings_overview as overview
-from pitwall.plans.registry import ModelRegistry
-from pitwall.session import job_dir
+from pitwall.plans import serving
 from pitwall.sources import feed, store
 from pitwall.sources.tables import Tables
 
@@ -331,31 +327,14 @@ def standings_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     return overview.standings_overview(t.driver_standings, t.race_calendar)
 
 
-def _data_key(base_dir: str) -> str:
-    return hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
-
-
-def model_registry(spark: SparkSession, base_dir: str, name: str) -> ModelRegistry:
-    """The registry of model ``name`` trained on the tables of ``base_dir``."""
-    return ModelRegistry(spark, job_dir(spark, "models", _data_key(base_dir), name))
-
-
-def _race_features(t: Tables) -> DataFrame:
-    return features.race_features(t.race_results, t.circuits)
-
-
-def _qualifying_features(t: Tables) -> DataFrame:
-    return features.qualifying_features(t.qualifying_results, t.circuits)
-
-
 def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reproducible 80/20 split of the podium model's rows, stratified by podium."""
-    return models.split_report(models.stratified_split(_race_features(Tables(spark, base_dir))))
+    return models.split_report(models.stratified_split(serving.race_features(Tables(spark, base_dir))))
 
 
 def session_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole-session 80/20 split of the qualifying ranker's rows."""
-    rows, _ = models.session_split(_qualifying_features(Tables(spark, base_dir)))
+    rows, _ = models.session_split(serving.qualifying_features(Tables(spark, base_dir)))
     return models.session_split_report(rows)
 
 
@@ -377,48 +356,23 @@ def ranking_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 def train_podium(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit the podium classifier, save and log it, and report held-out quality."""
     t = Tables(spark, base_dir)
-    fit = modeling.fit_podium_model(_race_features(t), model_registry(spark, base_dir, "podium"))
+    fit = modeling.fit_podium_model(serving.race_features(t), serving.model_registry(spark, base_dir, "podium"))
     m = fit.metrics
     return spark.createDataFrame([(m["train_rows"], m["test_rows"], float(m["accuracy"]),
                                    float(m["podium_precision"]), float(m["podium_recall"]))],
                                  modeling.PODIUM_METRICS_SCHEMA)
 
 
-def podium_model(spark: SparkSession, base_dir: str):
-    """The podium model in service for the tables of ``base_dir``."""
-    t = Tables(spark, base_dir)
-    return modeling.serving_podium_model(_race_features(t), model_registry(spark, base_dir, "podium"))
-
-
-def ranker_model(spark: SparkSession, base_dir: str):
-    """The qualifying ranker in service for the tables of ``base_dir``."""
-    t = Tables(spark, base_dir)
-    return modeling.serving_ranker_model(_qualifying_features(t),
-                                         model_registry(spark, base_dir, "qualifying"))
-
-
-def _race_entries(spark: SparkSession, base_dir: str, grid: DataFrame | None = None) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return entries.race_entry_features(_race_features(t), t.roster, t.driver_standings,
-                                       t.race_calendar, t.circuits, grid=grid)
-
-
-def _qualifying_entries(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return entries.qualifying_entry_features(_qualifying_features(t), t.roster, t.race_calendar,
-                                             t.circuits)
-
-
 def predict_podium(spark: SparkSession, base_dir: str) -> DataFrame:
     """Podium probability and predicted order of each series' next-race entrants."""
-    return modeling.predict_podium(podium_model(spark, base_dir), _race_entries(spark, base_dir))
+    return modeling.predict_podium(serving.podium_model(spark, base_dir), serving.race_entries(spark, base_dir))
 
 
 def train_qualifying_ranker(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit the qualifying ranker on whole sessions and report pole and top-three hit rates."""
     t = Tables(spark, base_dir)
-    fit = modeling.fit_ranker_model(_qualifying_features(t),
-                                    model_registry(spark, base_dir, "qualifying"))
+    fit = modeling.fit_ranker_model(serving.qualifying_features(t),
+                                    serving.model_registry(spark, base_dir, "qualifying"))
     m = fit.metrics
     return spark.createDataFrame([(m["train_sessions"], m["test_sessions"],
                                    float(m["pole_accuracy"]), float(m["top3_accuracy"]))],
@@ -427,11 +381,37 @@ def train_qualifying_ranker(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def predict_qualifying(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted qualifying order of each series' roster for the next session."""
-    return modeling.predict_qualifying(ranker_model(spark, base_dir),
-                                       _qualifying_entries(spark, base_dir))
+    return modeling.predict_qualifying(serving.ranker_model(spark, base_dir),
+                                       serving.qualifying_entries(spark, base_dir))
 
 
 def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feature importances of both models in service, largest first."""
-    return modeling.importance_table(spark, podium_model(spark, base_dir),
-                                     ranker_model(spark, base_dir))
+    return modeling.importance_table(spark, serving.podium_model(spark, base_dir),
+                                     serving.ranker_model(spark, base_dir))
+
+
+def explain_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact per-feature tree attributions of the podium score for every next-race entrant."""
+    return explain.explain_predictions(spark, serving.podium_model(spark, base_dir),
+                                       serving.race_entries(spark, base_dir))
+
+
+def explain_proxy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Importance-times-probability attribution proxy for every next-race entrant."""
+    model = serving.podium_model(spark, base_dir)
+    predictions = modeling.predict_podium(model, serving.race_entries(spark, base_dir))
+    importances = [(f, v) for _, f, v, _ in models.feature_importance(model, features.RACE_FEATURES,
+                                                                     "podium")]
+    return explain.explain_proxy(predictions, importances)
+
+
+def top_factors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Six largest stand-in attributions (value minus series mean) per next-race entrant."""
+    return explain.top_factors(explain.stand_in_attributions(serving.race_entries(spark, base_dir)))
+
+
+def helped_hurt(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-line reasoning per entrant: stand-in factors that helped and hurt."""
+    factors = explain.top_factors(explain.stand_in_attributions(serving.race_entries(spark, base_dir)))
+    return explain.helped_hurt(factors)

@@ -32,20 +32,25 @@ def clean_laps(laps: DataFrame, min_lap_ms: int = MIN_CLEAN_LAP_MS) -> DataFrame
     )
 
 
-def tyre_by_lap(laps: DataFrame) -> DataFrame:
-    """Compound, stint and tyre age for every clean lap; no stint aggregation."""
-    return clean_laps(laps).select(*SESSION, "driver", "lap_number", "compound", "stint",
-                                   "tyre_life")
+def tyre_by_lap(laps: DataFrame, clean: DataFrame | None = None) -> DataFrame:
+    """Compound, stint and tyre age for every clean lap; no stint aggregation.
+
+    Every lap operator accepts an already cleaned lap table as ``clean``
+    (for instance one read back from storage) instead of cleaning ``laps``.
+    """
+    clean = clean_laps(laps) if clean is None else clean
+    return clean.select(*SESSION, "driver", "lap_number", "compound", "stint", "tyre_life")
 
 
-def lap_trace(laps: DataFrame, drivers: Sequence[str] | None = None, default_count: int = 5) -> DataFrame:
+def lap_trace(laps: DataFrame, drivers: Sequence[str] | None = None, default_count: int = 5,
+              clean: DataFrame | None = None) -> DataFrame:
     """Clean-lap times of chosen drivers with an ``m:ss.fff`` label.
 
     Without ``drivers``, each session shows its ``default_count`` smallest
     driver codes. The choice is made on the small (session, driver) summary
     and joined back, so no window runs over the lap rows themselves.
     """
-    clean = clean_laps(laps)
+    clean = clean_laps(laps) if clean is None else clean
     if drivers is not None:
         chosen = clean.where(F.col("driver").isin(list(drivers)))
     else:
@@ -58,9 +63,10 @@ def lap_trace(laps: DataFrame, drivers: Sequence[str] | None = None, default_cou
                          R.lap_label("lap_time_ms").alias("label"))
 
 
-def session_summary(laps: DataFrame) -> DataFrame:
+def session_summary(laps: DataFrame, clean: DataFrame | None = None) -> DataFrame:
     """Clean-lap count, drivers with a clean lap and best clean lap per session."""
-    return (clean_laps(laps).groupBy(*SESSION)
+    clean = clean_laps(laps) if clean is None else clean
+    return (clean.groupBy(*SESSION)
             .agg(F.count(F.lit(1)).alias("clean_laps"),
                  F.count_distinct("driver").alias("drivers"),
                  F.min("lap_time_s").alias("best_lap_s")))
@@ -71,18 +77,20 @@ def session_drivers(laps: DataFrame) -> DataFrame:
     return laps.select(*SESSION, "driver").distinct()
 
 
-def fastest_lap(laps: DataFrame) -> DataFrame:
+def fastest_lap(laps: DataFrame, clean: DataFrame | None = None) -> DataFrame:
     """Quickest clean lap per session; ties to the smaller driver code, then lap."""
-    best = (clean_laps(laps).groupBy(*SESSION)
+    clean = clean_laps(laps) if clean is None else clean
+    best = (clean.groupBy(*SESSION)
             .agg(F.min(F.struct("lap_time_ms", "driver", "lap_number")).alias("_b")))
     return best.select(*SESSION, F.col("_b.driver").alias("driver"),
                        F.col("_b.lap_number").alias("lap_number"),
                        (F.col("_b.lap_time_ms") / 1000).alias("lap_time_s"))
 
 
-def pace_top10(laps: DataFrame, top: int = 10) -> DataFrame:
+def pace_top10(laps: DataFrame, top: int = 10, clean: DataFrame | None = None) -> DataFrame:
     """The ``top`` drivers with the lowest mean clean lap per session."""
-    per_driver = (clean_laps(laps).groupBy(*SESSION, "driver")
+    clean = clean_laps(laps) if clean is None else clean
+    per_driver = (clean.groupBy(*SESSION, "driver")
                   .agg(F.avg("lap_time_s").alias("mean_lap_s"), F.count(F.lit(1)).alias("laps")))
     w = Window.partitionBy(*SESSION).orderBy("mean_lap_s", "driver")
     ranked = per_driver.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)

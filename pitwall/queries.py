@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators import entries, explain, features, forecast, laps, models, profiles, standings
-from pitwall.plans import modeling
+from pitwall.plans import ingest_job, modeling, reports, retrain
 from pitwall.plans import standings_overview as overview
 from pitwall.plans import serving
 from pitwall.sources import feed, store
+from pitwall.session import job_dir
+from pitwall.streaming import feed_stream
 from pitwall.sources.tables import Tables
 
 
@@ -415,3 +417,76 @@ def helped_hurt(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-line reasoning per entrant: stand-in factors that helped and hurt."""
     factors = explain.top_factors(explain.stand_in_attributions(serving.race_entries(spark, base_dir)))
     return explain.helped_hurt(factors)
+
+
+def _job_dir(spark: SparkSession, base_dir: str, name: str) -> str:
+    return job_dir(spark, "jobs", serving.data_key(base_dir), name)
+
+
+def race_weekend_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole race-analysis job: write clean laps, tyres, traces and telemetry; summarise sessions."""
+    t = Tables(spark, base_dir)
+    return reports.race_weekend_analysis(t.laps, t.telemetry,
+                                         _job_dir(spark, base_dir, "race_weekend"))
+
+
+def driver_profile_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole profile job: scaled six-dimension profiles with best and worst, written per series."""
+    return reports.driver_profile_report(Tables(spark, base_dir).race_results,
+                                         _job_dir(spark, base_dir, "profiles"))
+
+
+def podium_prediction_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole podium job: features, model, next-race scores and explained predictions."""
+    t = Tables(spark, base_dir)
+    return reports.podium_prediction_report(
+        spark, t.race_results, t.roster, t.driver_standings, t.race_calendar, t.circuits,
+        serving.model_registry(spark, base_dir, "podium"), _job_dir(spark, base_dir, "podium_report"))
+
+
+def qualifying_grid_podium_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted qualifying order as the grid, then the podium scored from that grid."""
+    t = Tables(spark, base_dir)
+    return reports.qualifying_grid_podium_report(
+        t.race_results, t.qualifying_results, t.roster, t.driver_standings, t.race_calendar,
+        t.circuits, serving.model_registry(spark, base_dir, "podium"),
+        serving.model_registry(spark, base_dir, "qualifying"))
+
+
+def retrain_podium_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scheduled podium retrain over a results store seeded from the stored results."""
+    t = Tables(spark, base_dir)
+    return retrain.retrain_podium_model(
+        spark, _job_dir(spark, base_dir, "results_store"), t.feed_payloads, t.circuits,
+        serving.model_registry(spark, base_dir, "podium-retrain"), initial=t.race_results)
+
+
+def retrain_qualifying_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scheduled qualifying-ranker retrain over a qualifying store seeded from stored results."""
+    t = Tables(spark, base_dir)
+    return retrain.retrain_qualifying_model(
+        spark, _job_dir(spark, base_dir, "qualifying_store"), t.feed_payloads, t.circuits,
+        serving.model_registry(spark, base_dir, "qualifying-retrain"), initial=t.qualifying_results)
+
+
+def ingest_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole ingestion job: typed tables and quarantine written, one report row per payload."""
+    return ingest_job.ingest_feed(Tables(spark, base_dir).feed_payloads,
+                                  _job_dir(spark, base_dir, "typed"))
+
+
+def stream_ingest_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaming ingestion of landed payload files into typed tables; the per-payload report."""
+    folder, pattern = feed_stream.stream_folder(base_dir)
+    job = feed_stream.FeedIngestStream(spark, _job_dir(spark, base_dir, "stream_ingest"))
+    job.start(feed_stream.payload_stream(spark, folder, pattern)).awaitTermination()
+    return job.report()
+
+
+def stream_refresh_seasons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaming refresh of the results store from landed results payloads; the store after it."""
+    folder, pattern = feed_stream.stream_folder(base_dir)
+    job = feed_stream.ResultsStoreStream(spark, Tables(spark, base_dir).race_results,
+                                         _job_dir(spark, base_dir, "stream_store"))
+    job.start(feed_stream.payload_stream(spark, folder, pattern)).awaitTermination()
+    return job.current_store()

@@ -296,3 +296,63 @@ def roster_code_mismatches(roster: DataFrame, payloads: DataFrame, year: int = 2
     return (joined.where(F.col("actual").isNotNull() & (F.col("actual") != "")
                          & (F.col("actual") != F.col("code")))
             .select(roster.series, "name", F.col("code").alias("guessed"), "actual"))
+
+
+# ------------------------------------------------------------ job helpers
+
+#: Typed tables of the ingestion job: name -> (source, endpoint, grain of the payload choice).
+TYPED_TABLES: dict[str, tuple[str, str, list[str]]] = {
+    "schedule": (RESULTS_API, "schedule", ["series", "year"]),
+    "race_results": (RESULTS_API, "results", ["series", "year"]),
+    "qualifying_results": (RESULTS_API, "qualifying", ["series", "year"]),
+    "driver_standings": (RESULTS_API, "driverStandings", ["series", "year", "round"]),
+    "constructor_standings": (RESULTS_API, "constructorStandings", ["series", "year", "round"]),
+    "season_drivers": (RESULTS_API, "drivers", ["series", "year"]),
+    "current_drivers": (TIMING_API, "drivers", ["series"]),
+}
+
+
+def chosen_payloads(payloads: DataFrame) -> DataFrame:
+    """(payload_id, table) of every payload chosen for a typed table."""
+    base = distinct_payloads(payloads)
+    parts = []
+    for table, (source, endpoint, grain) in TYPED_TABLES.items():
+        ok = usable(base, source, endpoint)
+        if table == "current_drivers":
+            ok = ok.where(F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>").isNotNull())
+        parts.append(latest_per(ok, grain).select("payload_id", F.lit(table).alias("table")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def typed_rows_with_payload(payloads: DataFrame) -> dict[str, DataFrame]:
+    """Every typed table, each row still tagged with the payload it came from."""
+    sched = _races(payloads, "schedule").select(
+        "payload_id", "series", "year", R.text_to_int("_race.round").alias("round"),
+        F.col("_race.raceName").alias("gp_name"), F.col("_race.Circuit.circuitName").alias("circuit"),
+        F.col("_race.Circuit.Location.country").alias("country"),
+        F.col("_race.date").try_cast("date").alias("race_date"))
+    return {
+        "schedule": sched,
+        "race_results": _race_results_rows(payloads),
+        "qualifying_results": _qualifying_rows(payloads),
+        "driver_standings": _driver_standing_rows(payloads),
+        "constructor_standings": _constructor_standing_rows(payloads),
+        "season_drivers": _season_drivers_rows(payloads).select(
+            "payload_id", "series", "year", F.col("_idx").alias("list_index"),
+            F.col("_d.code").alias("code"),
+            F.concat_ws(" ", "_d.givenName", "_d.familyName").alias("full_name")),
+        "current_drivers": _current_driver_rows(payloads),
+    }
+
+
+def failure_reason(status: DataFrame) -> DataFrame:
+    """Why each failed payload failed, for the quarantine table."""
+    parsed = F.try_parse_json(F.col("body"))
+    reason = (F.when(F.col("http_status") != 200, F.format_string("http status %d", F.col("http_status")))
+              .when(F.col("body").isNull(), F.lit("no body"))
+              .when(parsed.isNull(), F.lit("body is not valid JSON"))
+              .otherwise(F.lit("expected list missing or not an array")))
+    return status.where(F.col("outcome") == "failed").withColumn("reason", reason)

@@ -200,12 +200,19 @@ def add_qualifying_form(rows: DataFrame) -> DataFrame:
 
 
 def add_constructor_pace(rows: DataFrame) -> DataFrame:
-    """Team mean gap per session, then its mean over the team's previous five driver rows."""
-    ordered = (Window.partitionBy("series", "constructor").orderBy("year", "round", "driver")
-               .rowsBetween(-5, -1))
+    """Team mean gap per session, then its mean over the team's previous five driver rows.
+
+    Both windows are partitioned by (series, constructor): the session mean is
+    a range frame over a single (year, round) ordering key, so the team's rows
+    are shuffled once for both.
+    """
+    team = Window.partitionBy("series", "constructor")
+    session_key = F.col("year").cast("long") * 100000 + F.col("round")
+    rows = rows.withColumn("_session_key", session_key)
     rows = rows.withColumn(
-        "team_gap", F.avg("gap_pct").over(Window.partitionBy("series", "constructor", "year", "round")))
-    return rows.withColumn("pace_score", F.avg("team_gap").over(ordered))
+        "team_gap", F.avg("gap_pct").over(team.orderBy("_session_key").rangeBetween(0, 0)))
+    ordered = team.orderBy("year", "round", "driver").rowsBetween(-5, -1)
+    return rows.withColumn("pace_score", F.avg("team_gap").over(ordered)).drop("_session_key")
 
 
 def gap_to_pole(qualifying_results: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -67,3 +68,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     workspace_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else as it is.
+
+    For join sides derived from the data (not fixed lists): the side is
+    settled with a reliable checkpoint, counted, and only broadcast when the
+    count proves it small; a larger side takes the ordinary shuffle join.
+    """
+    settled = cut_lineage(df)
+    if settled.count() <= max_rows:
+        return F.broadcast(settled)
+    return settled

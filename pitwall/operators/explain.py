@@ -179,6 +179,8 @@ def explain_predictions_long(spark: SparkSession, model: PipelineModel, rows: Da
     table = spark.sparkContext.broadcast(tree_table(spark, model))
     data = fill_features(rows, features).select(
         "series", "driver", *[F.col(c).cast("double").alias(c) for c in features])
+    # Few rows, each costly (every tree of the model): spread them over every core.
+    data = data.repartition(2 * spark.sparkContext.defaultParallelism, "series", "driver")
 
     def explain(batches):
         t = table.value

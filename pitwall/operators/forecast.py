@@ -6,13 +6,15 @@ the order of scores (ties to the better standings position) awards
 championship points plus one for the winner, and the title goes to the
 highest final total (ties again to the better standings position).
 
-Layout: snapshots are split into blocks of scenarios with ``explode`` (no
-join), and ``applyInPandas`` runs one block as a dense NumPy array of shape
-(scenarios, races, drivers), which replaces a per-race window sort over
-scenarios x races x drivers rows. Each block returns one row per driver
-(titles won and the sum of final points), and a partial aggregation adds the
-blocks up. Work therefore spreads over (snapshot, block) groups of bounded
-size, whatever the number of snapshots or scenarios.
+Layout: each snapshot's field (one entry per driver, so bounded by the size
+of a championship field) is packed into arrays, and the snapshot is split
+into blocks of scenarios with ``explode`` (no join). ``mapInPandas`` runs a
+block as a dense NumPy array of shape (scenarios, races, drivers), which
+replaces a per-race window sort over scenarios x races x drivers rows, and
+returns titles won and summed final points per driver; a partial
+aggregation adds the blocks up. Work spreads over (snapshot, block) pieces
+of bounded size, whatever the number of snapshots or scenarios, and many
+pieces share one Arrow batch.
 
 Noise is drawn from a generator seeded by (seed, series, year, round,
 block), so results do not depend on partitioning, task order or retries.
@@ -32,41 +34,32 @@ DEFAULT_SCENARIOS = 10000
 DEFAULT_SIGMA = 0.15
 SCENARIOS_PER_BLOCK = 1000
 
-_BLOCK_SCHEMA = ("series int, year int, round int, driver string, position int, "
-                 "titles long, final_sum double, current_points double")
+_BLOCK_SCHEMA = ("series int, year int, round int, block int, titles array<bigint>, "
+                 "final_sum array<double>")
 
 
-def _simulate_block(pdf: pd.DataFrame, sigma: float, seed: int, n: int, per_block: int,
-                    award: np.ndarray) -> pd.DataFrame:
-    pdf = pdf.sort_values(["position", "driver"], kind="stable", na_position="last")
-    series, year, rnd, block = (int(pdf[c].iloc[0]) for c in ("series", "year", "round", "_block"))
-    start = block * per_block
-    count = min(per_block, n - start)
-    drivers = len(pdf)
-    races = int(pdf["_remaining"].iloc[0])
-    base = pdf["points"].to_numpy(dtype=float)
-    strength = pdf["strength"].to_numpy(dtype=float)
-    finals = np.tile(base, (count, 1))
+def simulate_block(points: np.ndarray, strength: np.ndarray, races: int, count: int, sigma: float,
+                   award: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Titles won and summed final points per driver over ``count`` simulated seasons.
+
+    Drivers come in standings order, so a stable sort on the negated score
+    breaks equal scores, and ``argmax`` breaks equal totals, in favour of the
+    better-placed driver.
+    """
+    drivers = len(points)
+    finals = np.tile(points, (count, 1))
     if races > 0 and drivers > 0:
-        rng = np.random.default_rng([seed, series, year, rnd, block])
         noise = rng.normal(0.0, sigma, size=(count, races, drivers)) if sigma > 0 else 0.0
-        scores = np.maximum(0.0, strength[None, None, :] + noise)
-        scores = np.broadcast_to(scores, (count, races, drivers))
-        # Stable sort on the negated score keeps equal scores in standings order.
+        scores = np.broadcast_to(np.maximum(0.0, strength[None, None, :] + noise),
+                                 (count, races, drivers))
         order = np.argsort(-scores, axis=2, kind="stable")
         places = np.empty_like(order)
         np.put_along_axis(places, order, np.arange(drivers)[None, None, :], axis=2)
         table = np.zeros(drivers)
         table[:min(drivers, len(award))] = award[:drivers]
         finals = finals + table[places].sum(axis=1)
-    champion = np.argmax(finals, axis=1) if drivers else np.array([], dtype=int)
-    titles = np.bincount(champion, minlength=drivers)
-    return pd.DataFrame({
-        "series": series, "year": year, "round": rnd,
-        "driver": pdf["driver"].to_numpy(), "position": pdf["position"].to_numpy(),
-        "titles": titles.astype("int64"), "final_sum": finals.sum(axis=0),
-        "current_points": base,
-    })
+    titles = np.bincount(np.argmax(finals, axis=1), minlength=drivers) if drivers else np.zeros(0)
+    return titles.astype(np.int64), finals.sum(axis=0)
 
 
 def title_forecast(standings: DataFrame, race_calendar: DataFrame, n: int = DEFAULT_SCENARIOS,
@@ -81,23 +74,46 @@ def title_forecast(standings: DataFrame, race_calendar: DataFrame, n: int = DEFA
     remaining = (keys.join(rounds, ["series", "year"], "left")
                  .groupBy(*SNAPSHOT)
                  .agg(F.count_if(F.col("_cal_round") > F.col("round")).alias("_remaining")))
+    # One row per snapshot: its field in standings order (bounded by the field size).
+    field = snaps.groupBy(*SNAPSHOT).agg(F.array_sort(F.collect_list(
+        F.struct("position", "driver", "points", "strength"))).alias("_field"))
     blocks = max(1, -(-n // per_block))
-    rows = (snaps.join(remaining, SNAPSHOT, "left")
-            .select("series", "year", "round", "driver", "position", "points", "strength",
-                    F.coalesce("_remaining", F.lit(0)).alias("_remaining"),
-                    F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block")))
+    work = (field.join(remaining, SNAPSHOT, "left")
+            .select(*SNAPSHOT, F.coalesce("_remaining", F.lit(0)).alias("races_left"),
+                    F.col("_field.points").alias("field_points"),
+                    F.col("_field.strength").alias("field_strength"),
+                    F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")))
+    # The input is tiny but each row is CPU-heavy: spread it over every core
+    # with an explicit partition count, which adaptive execution keeps.
+    slots = 2 * work.sparkSession.sparkContext.defaultParallelism
+    work = work.repartition(slots, "series", "year", "round", "block")
     award = np.array([float(p) for p in R.POINTS_BY_POSITION])
     award[0] += R.WINNER_BONUS
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _simulate_block(pdf, sigma, seed, n, per_block, award)
+    def run(batches):
+        for pdf in batches:
+            titles, finals = [], []
+            cols = zip(pdf["series"], pdf["year"], pdf["round"], pdf["block"], pdf["races_left"],
+                       pdf["field_points"], pdf["field_strength"])
+            for series, year, rnd, block, races, points, strength in cols:
+                count = min(per_block, n - int(block) * per_block)
+                rng = np.random.default_rng([seed, int(series), int(year), int(rnd), int(block)])
+                t, f = simulate_block(np.asarray(points, dtype=float), np.asarray(strength, dtype=float),
+                                      int(races), count, sigma, award, rng)
+                titles.append(t)
+                finals.append(f)
+            yield pd.DataFrame({"series": pdf["series"], "year": pdf["year"], "round": pdf["round"],
+                                "block": pdf["block"], "titles": titles, "final_sum": finals})
 
-    sims = rows.groupBy(*SNAPSHOT, "_block").applyInPandas(run, _BLOCK_SCHEMA)
-    totals = sims.groupBy(*SNAPSHOT, "driver", "position").agg(
-        F.sum("titles").alias("_titles"), F.sum("final_sum").alias("_final"),
-        F.first("current_points").alias("current_points"))
-    return totals.select(
-        *SNAPSHOT, "driver", "current_points",
+    sims = work.select(*SNAPSHOT, "block", "races_left", "field_points", "field_strength").mapInPandas(
+        run, _BLOCK_SCHEMA)
+    per_driver = sims.select(*SNAPSHOT, F.posexplode(F.arrays_zip("titles", "final_sum")).alias("_i", "_v"))
+    totals = per_driver.groupBy(*SNAPSHOT, "_i").agg(F.sum("_v.titles").alias("_titles"),
+                                                      F.sum("_v.final_sum").alias("_final"))
+    named = field.select(*SNAPSHOT, F.posexplode("_field").alias("_i", "_d"))
+    out = named.join(totals, [*SNAPSHOT, "_i"])
+    return out.select(
+        *SNAPSHOT, F.col("_d.driver").alias("driver"), F.col("_d.points").alias("current_points"),
         R.round_even(F.col("_titles") / F.lit(float(n)) * 100, 1).alias("wdc_probability"),
         R.round_even(F.col("_final") / F.lit(float(n)), 1).alias("avg_final_points"),
     )

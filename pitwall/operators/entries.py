@@ -130,6 +130,11 @@ def race_entry_features(features: DataFrame, roster: DataFrame, standings: DataF
     for c in base_cols:
         rows = rows.withColumn(c, F.when(has_history, F.col(c)).otherwise(F.lit(0)).cast(
             "int" if c in ("grid", "grid_squared", "circuit_type_code") else "double"))
+    if grid is not None:
+        # A grid slot held twice blocks scoring of that series' race.
+        clash = (grid.groupBy("series", "grid").agg(F.count(F.lit(1)).alias("_n"))
+                 .where(F.col("_n") > 1).select("series").distinct())
+        rows = rows.join(clash, "series", "left_anti")
     slots = grid if grid is not None else starting_grid_from_points(roster, standings, year)
     rows = rows.drop("grid", "grid_squared").join(
         slots.select("series", "code", "grid"), ["series", "code"], "left")

@@ -122,6 +122,14 @@ def roster_lookup(standings: DataFrame, roster: DataFrame, year: int = CURRENT_Y
                          "roster_team", "is_rookie", F.col("constructor").alias("team"))
 
 
+def roster_code_by_name(names: DataFrame, roster: DataFrame, name_col: str = "name") -> DataFrame:
+    """Reverse roster lookup: the roster code of each (series, name), exact match; NULL if none."""
+    ros = roster.select("series", F.col("name").alias("_rname"), F.col("code").alias("code"))
+    joined = names.join(ros, (names["series"] == ros["series"]) & (F.col(name_col) == F.col("_rname")),
+                        "left")
+    return joined.select(names["*"], "code")
+
+
 def grid_conflicts(race_results: DataFrame) -> DataFrame:
     """Grid slots held by two or more distinct result rows of one race."""
     rows = race_results.dropDuplicates().where(F.col("grid").isNotNull())

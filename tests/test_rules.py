@@ -157,3 +157,24 @@ def test_next_race_is_last_when_season_is_done(spark):
     circuits = spark.createDataFrame([], "circuit_id bigint, circuit_name string, layout_class string")
     got = {r.series: r["round"] for r in standings.next_race(cal, circuits).collect()}
     assert got == {1: 2, 2: 2}
+
+
+def test_a_grid_conflict_blocks_scoring_that_series(spark):
+    feats = spark.createDataFrame(
+        [(1, "A", 2024, 1, 1, 1, 1, 0.0, 0.0, 0.0, 1.0, 10.0, 0.1, 3, 1, "T"),
+         (2, "B", 2024, 1, 1, 1, 1, 0.0, 0.0, 0.0, 1.0, 10.0, 0.1, 3, 1, "T")],
+        "series int, driver string, year int, round int, position int, grid int, grid_squared int, "
+        "driver_rolling_points double, driver_rolling_wins double, driver_rolling_podiums double, "
+        "driver_circuit_avg_pos double, constructor_avg_points double, constructor_dnf_rate double, "
+        "circuit_type_code int, podium int, constructor string")
+    roster = spark.createDataFrame(
+        [(1, "A", "T", False), (1, "C", "T", False), (2, "B", "T", False), (2, "D", "T", False)],
+        "series int, code string, team string, is_new_team boolean")
+    grid = spark.createDataFrame([(1, "A", 1), (1, "C", 1), (2, "B", 1), (2, "D", 2)],
+                                 "series int, code string, grid int")
+    cal = spark.createDataFrame([(1, 2026, 1, "G", "X", "C", None), (2, 2026, 1, "G", "X", "C", None)],
+                                "series int, year int, round int, gp_name string, circuit string, "
+                                "country string, race_date date")
+    circuits = spark.createDataFrame([], "circuit_id bigint, circuit_name string, layout_class string")
+    out = entries.race_entry_features(feats, roster, None, cal, circuits, grid=grid).collect()
+    assert sorted((r.series, r.driver, r.grid) for r in out) == [(2, "B", 1), (2, "D", 2)]

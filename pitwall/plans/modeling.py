@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions import racing as R
-from pitwall.operators import entries, features, models
+from pitwall.operators import models
 from pitwall.operators.features import QUALIFYING_FEATURES, RACE_FEATURES
 from pitwall.plans.registry import ModelRegistry, era_weights_text
 from pitwall.session import cut_lineage
@@ -162,16 +162,3 @@ def importance_table(spark: SparkSession, podium: PipelineModel | None,
     if ranker is not None:
         rows += models.feature_importance(ranker, QUALIFYING_FEATURES, "qualifying")
     return spark.createDataFrame(rows, "model string, feature string, importance double, rank int")
-
-
-def race_entries(race_features: DataFrame, roster: DataFrame, standings: DataFrame,
-                 race_calendar: DataFrame, circuits: DataFrame, as_of=None,
-                 grid: DataFrame | None = None) -> DataFrame:
-    kwargs = {} if as_of is None else {"as_of": as_of}
-    return entries.race_entry_features(race_features, roster, standings, race_calendar, circuits,
-                                       grid=grid, **kwargs)
-
-
-__all__ = ["fit_podium_model", "serving_podium_model", "predict_podium", "fit_ranker_model",
-           "serving_ranker_model", "predict_qualifying", "importance_table", "race_entries",
-           "features", "PODIUM_METRICS_SCHEMA", "RANKER_METRICS_SCHEMA"]

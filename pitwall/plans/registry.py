@@ -13,11 +13,11 @@ promoted (or flagged), so a worse model never replaces a good one.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Row, SparkSession
-from pyspark.sql import functions as F
 
 RUN_SCHEMA = (
     "run_at timestamp, model string, version string, status string, promoted boolean, "
@@ -89,8 +89,5 @@ class ModelRegistry:
 
 
 def era_weights_text(weights: dict[int, float] | None) -> str:
-    import json
     return json.dumps({str(k): v for k, v in sorted((weights or {}).items())})
 
-
-__all__ = ["ModelRegistry", "era_weights_text", "F"]

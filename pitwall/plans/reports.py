@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators import entries, explain, features, laps, models, profiles, standings
+from pitwall.operators import entries, explain, features, laps, profiles, standings
 from pitwall.plans import modeling
 from pitwall.plans.registry import ModelRegistry
 from pitwall.sources import store
@@ -118,6 +118,3 @@ def qualifying_grid_podium_report(race_results: DataFrame, qualifying_results: D
             .select("series", "driver", "predicted_quali_position", "grid", "podium_probability",
                     "predicted_position"))
 
-
-__all__ = ["race_weekend_analysis", "driver_profile_report", "podium_prediction_report",
-           "qualifying_grid_podium_report", "models"]

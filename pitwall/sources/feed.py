@@ -51,19 +51,6 @@ RESULTS_API_SCHEMA = (
     f"StandingsTable: struct<StandingsLists: array<{_STANDINGS_LIST}>>, "
     f"DriverTable: struct<Drivers: array<{_DRIVER}>>>"
 )
-# Declared schema of a timing_api driver list; absent keys are told apart from
-# JSON nulls through the raw record, see ``current_drivers``.
-TIMING_DRIVERS_SCHEMA = (
-    "array<struct<name_acronym: string, full_name: string, team_name: string, "
-    "driver_number: string, session_key: string>>"
-)
-
-LIST_PATH = {
-    "schedule": "races", "results": "races", "qualifying": "races",
-    "driverStandings": "standings", "constructorStandings": "standings",
-}
-
-
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
     """One row per payload id; a payload landed twice is the same row."""
     return payloads.dropDuplicates(["payload_id"])
@@ -225,6 +212,8 @@ def season_drivers(payloads: DataFrame) -> DataFrame:
 
 def _current_driver_rows(payloads: DataFrame) -> DataFrame:
     base = distinct_payloads(payloads)
+    # Timing-feed records are read through VARIANT rather than a struct schema:
+    # an absent key must become '' while a JSON null stays NULL.
     ok = usable(base, TIMING_API, "drivers").where(
         F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>").isNotNull())
     picked = latest_per(ok, ["series"])

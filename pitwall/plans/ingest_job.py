@@ -42,9 +42,7 @@ def payload_report(payloads: DataFrame, written_counts: DataFrame) -> DataFrame:
 def ingest_feed(payloads: DataFrame, out_dir: str) -> DataFrame:
     """Write typed tables and the quarantine below ``out_dir``; return the per-payload report."""
     spark = payloads.sparkSession
-    status = feed.ingest_status(payloads)
-    quarantine = feed.failure_reason(status.join(
-        feed.distinct_payloads(payloads).select("payload_id", "body"), "payload_id"))
+    quarantine = feed.payload_outcomes(payloads).where(F.col("outcome") == "failed")
     quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     counts = []
     for table, rows in feed.typed_rows_with_payload(payloads).items():

@@ -52,7 +52,11 @@ RESULTS_API_SCHEMA = (
     f"DriverTable: struct<Drivers: array<{_DRIVER}>>>"
 )
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per payload id; a payload landed twice is the same row."""
+    """One row per payload id; a payload landed twice is the same row.
+
+    Only applied to rows already narrowed down (chosen payloads, status rows
+    without bodies), so bodies of the whole landing zone are never shuffled.
+    """
     return payloads.dropDuplicates(["payload_id"])
 
 
@@ -66,15 +70,21 @@ def usable(payloads: DataFrame, source: str, endpoint: str) -> DataFrame:
 
 
 def latest_per(payloads: DataFrame, grain: list[str]) -> DataFrame:
-    """The latest payload of each grain, by fetch time then payload id."""
-    best = payloads.groupBy(*grain).agg(F.max(F.struct("fetched_at", "payload_id")).alias("_b"))
+    """The latest payload of each grain, by fetch time then payload id, one row each.
+
+    The choice is made on metadata only (the aggregation never carries a
+    body); the chosen ids are then semi-joined back, so only the winning
+    rows, bodies included, travel further.
+    """
+    best = (payloads.select(*grain, "fetched_at", "payload_id").groupBy(*grain)
+            .agg(F.max(F.struct("fetched_at", "payload_id")).alias("_b")))
     keys = best.select(F.col("_b.payload_id").alias("payload_id"))
-    return payloads.join(keys, "payload_id", "left_semi")
+    return distinct_payloads(payloads.join(keys, "payload_id", "left_semi"))
 
 
 def chosen(payloads: DataFrame, source: str, endpoint: str, grain: list[str]) -> DataFrame:
     """The latest usable payload per grain, parsed with the declared schema."""
-    picked = latest_per(usable(distinct_payloads(payloads), source, endpoint), grain)
+    picked = latest_per(usable(payloads, source, endpoint), grain)
     return picked.withColumn("_j", F.from_json("body", RESULTS_API_SCHEMA).getField("MRData"))
 
 
@@ -211,7 +221,7 @@ def season_drivers(payloads: DataFrame) -> DataFrame:
 
 
 def _current_driver_rows(payloads: DataFrame) -> DataFrame:
-    base = distinct_payloads(payloads)
+    base = payloads
     # Timing-feed records are read through VARIANT rather than a struct schema:
     # an absent key must become '' while a JSON null stays NULL.
     ok = usable(base, TIMING_API, "drivers").where(
@@ -254,17 +264,32 @@ def _list_column(j: Column, endpoint: Column, source: Column, body: Column) -> C
             .when(endpoint == "drivers", F.size(drivers)))
 
 
-def ingest_status(payloads: DataFrame) -> DataFrame:
-    """Per distinct payload: ok (list with rows), empty (list without rows) or failed."""
-    rows = distinct_payloads(payloads)
+def payload_outcomes(payloads: DataFrame) -> DataFrame:
+    """Per distinct payload: its metadata, outcome and, for failures, the reason.
+
+    Outcomes are computed on every landed row where it sits (parsing needs
+    the body); only the small outcome rows, without bodies, are shuffled to
+    drop repeated landings.
+    """
     j = F.from_json("body", RESULTS_API_SCHEMA).getField("MRData")
     size = _list_column(j, F.col("endpoint"), F.col("source"), F.col("body"))
+    parsed = F.try_parse_json(F.col("body"))
     # size() of a NULL list is -1 under the legacy setting and NULL otherwise.
     good = (F.col("http_status") == 200) & parses(F.col("body")) & size.isNotNull() & (size >= 0)
     outcome = F.when(~F.coalesce(good, F.lit(False)), F.lit("failed")).when(
         size == 0, F.lit("empty")).otherwise(F.lit("ok"))
-    return rows.select("payload_id", "source", "endpoint", "series", "year", "round", "fetched_at",
-                       "http_status", outcome.alias("outcome"))
+    reason = (F.when(F.col("http_status") != 200, F.format_string("http status %d", F.col("http_status")))
+              .when(F.col("body").isNull(), F.lit("no body"))
+              .when(parsed.isNull(), F.lit("body is not valid JSON"))
+              .otherwise(F.lit("expected list missing or not an array")))
+    return distinct_payloads(payloads.select(
+        "payload_id", "source", "endpoint", "series", "year", "round", "fetched_at", "http_status",
+        outcome.alias("outcome"), F.when(outcome == "failed", reason).alias("reason")))
+
+
+def ingest_status(payloads: DataFrame) -> DataFrame:
+    """Per distinct payload: ok (list with rows), empty (list without rows) or failed."""
+    return payload_outcomes(payloads).drop("reason")
 
 
 def latest_completed_round(payloads: DataFrame) -> DataFrame:
@@ -303,7 +328,7 @@ TYPED_TABLES: dict[str, tuple[str, str, list[str]]] = {
 
 def chosen_payloads(payloads: DataFrame) -> DataFrame:
     """(payload_id, table) of every payload chosen for a typed table."""
-    base = distinct_payloads(payloads)
+    base = payloads
     parts = []
     for table, (source, endpoint, grain) in TYPED_TABLES.items():
         ok = usable(base, source, endpoint)
@@ -335,13 +360,3 @@ def typed_rows_with_payload(payloads: DataFrame) -> dict[str, DataFrame]:
             F.concat_ws(" ", "_d.givenName", "_d.familyName").alias("full_name")),
         "current_drivers": _current_driver_rows(payloads),
     }
-
-
-def failure_reason(status: DataFrame) -> DataFrame:
-    """Why each failed payload failed, for the quarantine table."""
-    parsed = F.try_parse_json(F.col("body"))
-    reason = (F.when(F.col("http_status") != 200, F.format_string("http status %d", F.col("http_status")))
-              .when(F.col("body").isNull(), F.lit("no body"))
-              .when(parsed.isNull(), F.lit("body is not valid JSON"))
-              .otherwise(F.lit("expected list missing or not an array")))
-    return status.where(F.col("outcome") == "failed").withColumn("reason", reason)

@@ -79,3 +79,20 @@ def test_predictions_rank_as_probabilities(spark, sf_dir):
         ordered = sorted(rs, key=lambda r: r.predicted_position)
         probs = [r.podium_probability for r in ordered]
         assert probs == sorted(probs, reverse=True)
+
+
+def random_top3_rate(field: int) -> float:
+    """Chance that a random order puts at least two of the true top three in its top three."""
+    return (3 * (field - 3) + 1) / math.comb(field, 3)
+
+
+def test_ranker_beats_a_random_order(spark, sf_dir):
+    t = Tables(spark, sf_dir)
+    feats = features.qualifying_features(t.qualifying_results, t.circuits)
+    registry = ModelRegistry(spark, tempfile.mkdtemp(prefix="ranker-"))
+    fit = modeling.fit_ranker_model(feats, registry)
+    test = fit.rows.where("split = 'test'")
+    sizes = [r.group_size for r in test.select("series", "year", "round", "group_size").distinct().collect()]
+    expected_random = sum(random_top3_rate(n) for n in sizes) / len(sizes)
+    assert fit.metrics["test_sessions"] == len(sizes)
+    assert fit.metrics["top3_accuracy"] > expected_random

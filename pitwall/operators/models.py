@@ -139,6 +139,22 @@ def session_split_report(rows: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ fitting
 
+RACE_ROW_KEY = ["series", "year", "round", "driver", "constructor", "grid", "position"]
+QUALIFYING_ROW_KEY = ["series", "year", "round", "driver", "constructor", "position"]
+
+
+def stable_layout(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Rows in a layout fixed by their own values: hashed on ``key`` into the
+    cluster's default parallelism, sorted within each partition.
+
+    Boosting samples rows per partition with the seed, so without this the
+    fitted trees would depend on how an upstream plan happened to partition
+    the data; with it, the same rows and seed give the same model.
+    """
+    slots = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(slots, *key).sortWithinPartitions(*key)
+
+
 def _assembler(features: list[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
 
@@ -149,7 +165,8 @@ def fit_podium(train_rows: DataFrame, settings: BoostSettings = BoostSettings())
         maxDepth=settings.depth, stepSize=settings.learning_rate,
         subsamplingRate=settings.row_sampling,
         featureSubsetStrategy=str(settings.feature_sampling), seed=settings.seed)
-    data = train_rows.select(*RACE_FEATURES, F.col("podium").cast("double").alias("podium"), "weight")
+    data = stable_layout(train_rows, RACE_ROW_KEY).select(
+        *RACE_FEATURES, F.col("podium").cast("double").alias("podium"), "weight")
     return Pipeline(stages=[_assembler(RACE_FEATURES), gbt]).fit(data)
 
 
@@ -159,8 +176,8 @@ def fit_ranker(train_rows: DataFrame, settings: BoostSettings = BoostSettings())
         maxIter=settings.trees, maxDepth=settings.depth, stepSize=settings.learning_rate,
         subsamplingRate=settings.row_sampling,
         featureSubsetStrategy=str(settings.feature_sampling), seed=settings.seed)
-    data = train_rows.select(*QUALIFYING_FEATURES, F.col("relevance").cast("double").alias("relevance"),
-                             "session_weight")
+    data = stable_layout(train_rows, QUALIFYING_ROW_KEY).select(
+        *QUALIFYING_FEATURES, F.col("relevance").cast("double").alias("relevance"), "session_weight")
     return Pipeline(stages=[_assembler(QUALIFYING_FEATURES), gbt]).fit(data)
 
 

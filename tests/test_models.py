@@ -96,3 +96,17 @@ def test_ranker_beats_a_random_order(spark, sf_dir):
     expected_random = sum(random_top3_rate(n) for n in sizes) / len(sizes)
     assert fit.metrics["test_sessions"] == len(sizes)
     assert fit.metrics["top3_accuracy"] > expected_random
+
+
+def test_same_rows_and_seed_give_the_same_model_on_any_partitioning(spark, sf_dir):
+    # Few trees: this checks reproducibility of the fit, not model quality.
+    settings = models.BoostSettings(trees=8)
+    t = Tables(spark, sf_dir)
+    split = models.stratified_split(features.race_features(t.race_results, t.circuits))
+    train = split.where("split = 'train'")
+    a = models.fit_podium(train, settings)
+    b = models.fit_podium(train.orderBy(F.rand(5)).repartition(3), settings)
+    test = split.where("split = 'test'")
+    pa = models.podium_probability(a, test).select("driver", "year", "round", "podium_probability")
+    pb = models.podium_probability(b, test).select("driver", "year", "round", "podium_probability")
+    assert sorted(map(tuple, pa.collect())) == sorted(map(tuple, pb.collect()))

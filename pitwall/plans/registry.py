@@ -16,6 +16,7 @@ import datetime as dt
 import json
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import Row, SparkSession
 
@@ -55,9 +56,11 @@ class ModelRegistry:
 
     def runs(self) -> list[Row]:
         """The run log, oldest first (a small metadata table)."""
-        if not os.path.isdir(self.runs_path):
+        try:
+            df = self.spark.read.schema(RUN_SCHEMA).parquet(self.runs_path)
+            df.schema
+        except AnalysisException:
             return []
-        df = self.spark.read.schema(RUN_SCHEMA).parquet(self.runs_path)
         return df.orderBy("run_at", "version").collect()
 
     def log(self, **values) -> Row:

@@ -44,14 +44,15 @@ def workspace_dir(spark: SparkSession) -> str:
     runs and tests) a fresh private folder is created and registered as the
     session's checkpoint folder, so later calls agree on it.
     """
-    conf = spark.sparkContext.getConf()
-    path = spark.conf.get(CHECKPOINT_CONF, None) or conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        path = sc.getCheckpointDir()
     if not path:
         path = tempfile.mkdtemp(prefix="pitwall-")
-        spark.sparkContext.setCheckpointDir(path)
         spark.conf.set(CHECKPOINT_CONF, path)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path.removeprefix("file:")
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,9 +58,9 @@ SCHEMAS: dict[str, str] = {
 
 
 def table_path(base_dir: str, name: str) -> str:
-    """Where table ``name`` lives below ``base_dir``."""
+    """Where table ``name`` lives below a local ``base_dir``: ``<name>.parquet`` or ``<name>/``."""
     single = os.path.join(base_dir, f"{name}.parquet")
-    if os.path.exists(single) or "://" in base_dir:
+    if os.path.exists(single):
         return single
     return os.path.join(base_dir, name)
 
@@ -70,7 +71,10 @@ def column_names(name: str) -> list[str]:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one stored table with its declared column set and types."""
-    df = spark.read.parquet(table_path(base_dir, name))
+    try:
+        df = spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
+    except AnalysisException:
+        df = spark.read.parquet(os.path.join(base_dir, name))
     wanted = [p.strip().split(" ") for p in SCHEMAS[name].split(",")]
     return df.select(*[F.col(col).cast(typ).alias(col) for col, typ in wanted])
 

@@ -17,7 +17,8 @@ of bounded size, whatever the number of snapshots or scenarios, and many
 pieces share one Arrow batch.
 
 Noise is drawn from a generator seeded by (seed, series, year, round,
-block), so results do not depend on partitioning, task order or retries.
+block), so results do not depend on partitioning, task order or retries,
+and in antithetic pairs, which narrows the Monte Carlo error of the odds.
 """
 
 from __future__ import annotations
@@ -38,6 +39,19 @@ _BLOCK_SCHEMA = ("series int, year int, round int, block int, titles array<bigin
                  "final_sum array<double>")
 
 
+def antithetic_normal(rng: np.random.Generator, sigma: float, shape: tuple[int, ...]) -> np.ndarray:
+    """Normal noise drawn in antithetic pairs: the second half is the first half negated.
+
+    Every scenario is still an exact N(0, sigma) draw, so the odds stay
+    unbiased; because a driver's final total only grows with their own noise
+    and shrinks with their rivals', pairing each draw with its mirror image
+    lowers the variance of the estimated odds for the same number of seasons.
+    """
+    half = (shape[0] + 1) // 2
+    first = rng.normal(0.0, sigma, size=(half, *shape[1:]))
+    return np.concatenate([first, -first[: shape[0] - half]], axis=0)
+
+
 def simulate_block(points: np.ndarray, strength: np.ndarray, races: int, count: int, sigma: float,
                    award: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """Titles won and summed final points per driver over ``count`` simulated seasons.
@@ -49,7 +63,7 @@ def simulate_block(points: np.ndarray, strength: np.ndarray, races: int, count:
     drivers = len(points)
     finals = np.tile(points, (count, 1))
     if races > 0 and drivers > 0:
-        noise = rng.normal(0.0, sigma, size=(count, races, drivers)) if sigma > 0 else 0.0
+        noise = antithetic_normal(rng, sigma, (count, races, drivers)) if sigma > 0 else 0.0
         scores = np.broadcast_to(np.maximum(0.0, strength[None, None, :] + noise),
                                  (count, races, drivers))
         order = np.argsort(-scores, axis=2, kind="stable")

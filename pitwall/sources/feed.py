@@ -252,28 +252,38 @@ def ingest_current_drivers(payloads: DataFrame) -> DataFrame:
     return _current_driver_rows(payloads).drop("payload_id")
 
 
-def _list_column(j: Column, endpoint: Column, source: Column, body: Column) -> Column:
-    races = j.getField("RaceTable").getField("Races")
-    lists = j.getField("StandingsTable").getField("StandingsLists")
-    drivers = j.getField("DriverTable").getField("Drivers")
-    timing = F.try_variant_get(F.try_parse_json(body), "$", "array<variant>")
-    return (F.when((source == TIMING_API) & (endpoint == "drivers"), F.size(timing))
-            .when(source != RESULTS_API, F.lit(None))
-            .when(endpoint.isin("schedule", "results", "qualifying"), F.size(races))
-            .when(endpoint.isin("driverStandings", "constructorStandings"), F.size(lists))
-            .when(endpoint == "drivers", F.size(drivers)))
+# Where each endpoint's list sits in its body.
+LIST_PATHS: dict[tuple[str, str], str] = {
+    (RESULTS_API, "schedule"): "$.MRData.RaceTable.Races",
+    (RESULTS_API, "results"): "$.MRData.RaceTable.Races",
+    (RESULTS_API, "qualifying"): "$.MRData.RaceTable.Races",
+    (RESULTS_API, "driverStandings"): "$.MRData.StandingsTable.StandingsLists",
+    (RESULTS_API, "constructorStandings"): "$.MRData.StandingsTable.StandingsLists",
+    (RESULTS_API, "drivers"): "$.MRData.DriverTable.Drivers",
+    (TIMING_API, "drivers"): "$",
+}
+
+
+def _list_length(parsed: Column, source: Column, endpoint: Column) -> Column:
+    """Length of the endpoint's list in a parsed body; NULL when missing or not an array."""
+    expr = None
+    for (src, ep), path in LIST_PATHS.items():
+        size = F.size(F.try_variant_get(parsed, path, "array<variant>"))
+        cond = (source == src) & (endpoint == ep)
+        expr = F.when(cond, size) if expr is None else expr.when(cond, size)
+    return expr
 
 
 def payload_outcomes(payloads: DataFrame) -> DataFrame:
     """Per distinct payload: its metadata, outcome and, for failures, the reason.
 
-    Outcomes are computed on every landed row where it sits (parsing needs
-    the body); only the small outcome rows, without bodies, are shuffled to
-    drop repeated landings.
+    Outcomes are computed on every landed row where it sits, from one
+    VARIANT parse of the body (validity and the list's length); only the
+    small outcome rows, without bodies, are shuffled to drop repeated
+    landings.
     """
-    j = F.from_json("body", RESULTS_API_SCHEMA).getField("MRData")
-    size = _list_column(j, F.col("endpoint"), F.col("source"), F.col("body"))
     parsed = F.try_parse_json(F.col("body"))
+    size = _list_length(parsed, F.col("source"), F.col("endpoint"))
     # size() of a NULL list is -1 under the legacy setting and NULL otherwise.
     good = (F.col("http_status") == 200) & parses(F.col("body")) & size.isNotNull() & (size >= 0)
     outcome = F.when(~F.coalesce(good, F.lit(False)), F.lit("failed")).when(

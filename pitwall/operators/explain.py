@@ -40,36 +40,46 @@ LONG_SCHEMA = "series int, driver string, feature string, shap_value double, raw
 
 # ------------------------------------------------------------ tree tables
 
+_TABLES: dict[str, dict] = {}
+
+
 def tree_table(spark: SparkSession, model: PipelineModel) -> dict:
-    """Node arrays of every tree of the pipeline's boosted-tree stage, and the tree weights."""
+    """Node arrays of every tree of the pipeline's boosted-tree stage, and the tree weights.
+
+    Built once per fitted model (by its uid) in this process.
+    """
     gbt = model.stages[-1]
+    if gbt.uid in _TABLES:
+        return _TABLES[gbt.uid]
     path = job_dir(spark, "tmp", f"trees-{uuid.uuid4().hex}")
     gbt.write().save(path)
     nodes = spark.read.parquet(os.path.join(path, "data")).select(
-        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.impurityStats",
+        "treeID", "nodeData.id", "nodeData.prediction",
+        F.get(F.col("nodeData.impurityStats"), 0).alias("cover"),
         "nodeData.leftChild", "nodeData.rightChild", "nodeData.split.featureIndex",
-        "nodeData.split.leftCategoriesOrThreshold").toPandas()
+        F.get(F.col("nodeData.split.leftCategoriesOrThreshold"), 0).alias("threshold")).toPandas()
     trees = []
-    for _, t in nodes.sort_values(["treeID", "id"]).groupby("treeID", sort=True):
-        size = int(t["id"].max()) + 1
-        feature = np.full(size, -1, dtype=np.int64)
-        threshold = np.zeros(size)
+    for _, t in nodes.groupby("treeID", sort=True):
+        ids = t["id"].to_numpy()
+        size = int(ids.max()) + 1
         left = np.full(size, -1, dtype=np.int64)
         right = np.full(size, -1, dtype=np.int64)
+        feature = np.full(size, -1, dtype=np.int64)
+        threshold = np.zeros(size)
         value = np.zeros(size)
         cover = np.zeros(size)
-        for r in t.itertuples(index=False):
-            i = int(r.id)
-            value[i] = r.prediction
-            cover[i] = float(r.impurityStats[0])
-            left[i], right[i] = int(r.leftChild), int(r.rightChild)
-            if left[i] >= 0:
-                feature[i] = int(r.featureIndex)
-                threshold[i] = float(r.leftCategoriesOrThreshold[0])
+        left[ids] = t["leftChild"].to_numpy()
+        right[ids] = t["rightChild"].to_numpy()
+        value[ids] = t["prediction"].to_numpy()
+        cover[ids] = t["cover"].to_numpy(dtype=float)
+        inner = left[ids] >= 0
+        feature[ids[inner]] = t["featureIndex"].to_numpy()[inner]
+        threshold[ids[inner]] = t["threshold"].to_numpy(dtype=float)[inner]
         trees.append({"feature": feature, "threshold": threshold, "left": left, "right": right,
                       "value": value, "cover": cover})
-    return {"trees": trees, "weights": [float(w) for w in gbt.treeWeights],
-            "root": 0, "scale": 2.0}
+    table = {"trees": trees, "weights": [float(w) for w in gbt.treeWeights], "root": 0, "scale": 2.0}
+    _TABLES[gbt.uid] = table
+    return table
 
 
 # ------------------------------------------------------------ TreeSHAP

@@ -29,6 +29,10 @@ RUN_FIELDS = [p.strip().split(" ")[0] for p in RUN_SCHEMA.split(", ")]
 STALE_AFTER_DAYS = 7
 QUALITY_TOLERANCE = 0.03
 
+# Saved versions never change, so a model loaded once is reused by later
+# queries of the same process.
+_LOADED: dict[str, PipelineModel] = {}
+
 
 def now_utc() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -52,7 +56,10 @@ class ModelRegistry:
         return version
 
     def load(self, version: str) -> PipelineModel:
-        return PipelineModel.load(self.version_path(version))
+        path = self.version_path(version)
+        if path not in _LOADED:
+            _LOADED[path] = PipelineModel.load(path)
+        return _LOADED[path]
 
     def runs(self) -> list[Row]:
         """The run log, oldest first (a small metadata table)."""
@@ -61,7 +68,7 @@ class ModelRegistry:
             df.schema
         except AnalysisException:
             return []
-        return df.orderBy("run_at", "version").collect()
+        return sorted(df.collect(), key=lambda r: (r["run_at"], r["version"] or ""))
 
     def log(self, **values) -> Row:
         row = {name: values.get(name) for name in RUN_FIELDS}

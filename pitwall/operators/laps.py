@@ -33,8 +33,7 @@ def clean_laps(laps: DataFrame, min_lap_ms: int = MIN_CLEAN_LAP_MS) -> DataFrame
     is the same, the shuffle carries only the key, and a query that needs a
     few lap columns reads only those from storage.
     """
-    rows = (laps.where(F.col("lap_time_ms").isNotNull() & (F.col("lap_time_ms") > min_lap_ms))
-            .dropDuplicates(LAP_KEY))
+    rows = timed_laps(laps, min_lap_ms).dropDuplicates(LAP_KEY)
     return rows.select(
         *SESSION, "driver", "lap_number", "lap_time_ms",
         (F.col("lap_time_ms") / 1000).alias("lap_time_s"),
@@ -89,9 +88,19 @@ def session_drivers(laps: DataFrame) -> DataFrame:
     return laps.select(*SESSION, "driver").distinct()
 
 
+def timed_laps(laps: DataFrame, min_lap_ms: int = MIN_CLEAN_LAP_MS) -> DataFrame:
+    """Clean-lap rows before repeats are removed, for aggregates that repeats cannot change."""
+    return laps.where(F.col("lap_time_ms").isNotNull() & (F.col("lap_time_ms") > min_lap_ms))
+
+
 def fastest_lap(laps: DataFrame, clean: DataFrame | None = None) -> DataFrame:
-    """Quickest clean lap per session; ties to the smaller driver code, then lap."""
-    clean = clean_laps(laps) if clean is None else clean
+    """Quickest clean lap per session; ties to the smaller driver code, then lap.
+
+    A minimum is the same with or without exact repeats, so the laps go
+    straight into a partial aggregation per session (one small shuffle)
+    instead of being de-duplicated first.
+    """
+    clean = timed_laps(laps) if clean is None else clean
     best = (clean.groupBy(*SESSION)
             .agg(F.min(F.struct("lap_time_ms", "driver", "lap_number")).alias("_b")))
     return best.select(*SESSION, F.col("_b.driver").alias("driver"),

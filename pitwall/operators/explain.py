@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pitwall.functions import racing as R
 from pitwall.operators.features import RACE_FEATURES
 from pitwall.operators.models import fill_features
-from pitwall.session import job_dir
+from pitwall.session import job_dir, ship_package
 
 LONG_SCHEMA = "series int, driver string, feature string, shap_value double, raw_value double"
 
@@ -203,6 +203,7 @@ def explain_predictions_long(spark: SparkSession, model: PipelineModel, rows: Da
                     out.append((rec.series, rec.driver, name, float(np.rint(v * 1e4) / 1e4), float(v)))
             yield pd.DataFrame(out, columns=["series", "driver", "feature", "shap_value", "raw_value"])
 
+    ship_package(spark)
     return data.mapInPandas(explain, LONG_SCHEMA)
 
 

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions import racing as R
 from pitwall.operators.standings import SNAPSHOT, attach, strength_expr
+from pitwall.session import ship_package
 
 DEFAULT_SCENARIOS = 10000
 DEFAULT_SIGMA = 0.15
@@ -119,6 +120,7 @@ def title_forecast(standings: DataFrame, race_calendar: DataFrame, n: int = DEFA
             yield pd.DataFrame({"series": pdf["series"], "year": pdf["year"], "round": pdf["round"],
                                 "block": pdf["block"], "titles": titles, "final_sum": finals})
 
+    ship_package(work.sparkSession)
     sims = work.select(*SNAPSHOT, "block", "races_left", "field_points", "field_strength").mapInPandas(
         run, _BLOCK_SCHEMA)
     per_driver = sims.select(*SNAPSHOT, F.posexplode(F.arrays_zip("titles", "final_sum")).alias("_i", "_v"))

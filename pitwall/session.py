@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 import tempfile
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,3 +84,28 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     if settled.count() <= max_rows:
         return F.broadcast(settled)
     return settled
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Python-side kernels (the forecast simulation, tree attributions) refer to
+    functions of this package; the package is zipped once per process and
+    added to the SparkContext, so executors import the same code whether or
+    not it is installed on them.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    root = Path(__file__).resolve().parent
+    folder = tempfile.mkdtemp(prefix="pitwall-code-")
+    archive = os.path.join(folder, "pitwall.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in root.rglob("*.py"):
+            zf.write(path, os.path.join("pitwall", str(path.relative_to(root))))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

@@ -266,15 +266,21 @@ def season_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def refresh_seasons(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The results store after an incremental refresh from landed payloads."""
+    """The results store after an incremental refresh from landed payloads.
+
+    The store lives below the workspace, partitioned by (year, series), seeded
+    from the stored results on first use; only replaced seasons are rewritten.
+    """
     t = Tables(spark, base_dir)
-    return store.refresh_seasons(t.race_results, t.feed_payloads)
+    return store.refresh_store(spark, _job_dir(spark, base_dir, "results_store"), t.feed_payloads,
+                               "results", initial=t.race_results)
 
 
 def refresh_qualifying_seasons(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The qualifying store after an incremental refresh from landed payloads."""
+    """The qualifying store after an incremental refresh from landed payloads (written as above)."""
     t = Tables(spark, base_dir)
-    return store.refresh_qualifying_seasons(t.qualifying_results, t.feed_payloads)
+    return store.refresh_store(spark, _job_dir(spark, base_dir, "qualifying_store"), t.feed_payloads,
+                               "qualifying", initial=t.qualifying_results)
 
 
 def season_status(spark: SparkSession, base_dir: str) -> DataFrame:

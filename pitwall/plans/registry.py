@@ -53,6 +53,7 @@ class ModelRegistry:
     def save(self, model: PipelineModel) -> str:
         version = now_utc().strftime("%Y%m%dT%H%M%S%f")
         model.write().save(self.version_path(version))
+        _LOADED[self.version_path(version)] = model
         return version
 
     def load(self, version: str) -> PipelineModel:

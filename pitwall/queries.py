@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators import entries, explain, features, forecast, laps, models, profiles, standings
-from pitwall.plans import ingest_job, modeling, reports, retrain
+from pitwall.plans import ingest_job, modeling, reports, retrain, serving
 from pitwall.plans import standings_overview as overview
-from pitwall.plans import serving
-from pitwall.sources import feed, store
 from pitwall.session import job_dir
-from pitwall.streaming import feed_stream
+from pitwall.sources import feed, store
 from pitwall.sources.tables import Tables
+from pitwall.streaming import feed_stream
+
+
+def _job_dir(spark: SparkSession, base_dir: str, name: str) -> str:
+    return job_dir(spark, "jobs", serving.data_key(base_dir), name)
 
 
 def result_labels(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -425,10 +428,6 @@ def helped_hurt(spark: SparkSession, base_dir: str) -> DataFrame:
     return explain.helped_hurt(factors)
 
 
-def _job_dir(spark: SparkSession, base_dir: str, name: str) -> str:
-    return job_dir(spark, "jobs", serving.data_key(base_dir), name)
-
-
 def race_weekend_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole race-analysis job: write clean laps, tyres, traces and telemetry; summarise sessions."""
     t = Tables(spark, base_dir)

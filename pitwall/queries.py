@@ -483,7 +483,7 @@ def ingest_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_ingest_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming ingestion of landed payload files into typed tables; the per-payload report."""
     folder, pattern = feed_stream.stream_folder(base_dir)
-    job = feed_stream.FeedIngestStream(spark, _job_dir(spark, base_dir, "stream_ingest"))
+    job = feed_stream.FeedIngestStream(spark, _job_dir(spark, base_dir, "stream_ingest_by_season"))
     job.start(feed_stream.payload_stream(spark, folder, pattern)).awaitTermination()
     return job.report()
 

@@ -31,3 +31,24 @@ def test_no_python_and_no_single_partition_window(spark, sf_dir, name):
     text = plan_text(getattr(queries, name)(spark, sf_dir))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "SinglePartition" not in text
+
+
+SHUFFLE_BUDGET = {
+    # query: most hash-partitioned shuffles over the input rows
+    "race_features": 3,        # de-duplication, driver windows, team windows
+    "qualifying_features": 4,  # de-duplication, session pole, driver windows, team windows
+    "clean_laps": 1,
+    "fastest_lap": 1,          # straight partial aggregation per session
+    "session_drivers": 1,
+    "lap_telemetry": 2,        # chosen keys from laps (then broadcast), distinct samples
+}
+
+
+@pytest.mark.parametrize("name", sorted(SHUFFLE_BUDGET))
+def test_shuffle_budget(spark, sf_dir, name):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan_text(getattr(queries, name)(spark, sf_dir))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert text.count("Exchange hashpartitioning") <= SHUFFLE_BUDGET[name], text

@@ -1,4 +1,7 @@
-"""Tree attributions: exact against brute force, additive on a fitted model."""
+"""Tree attributions: exact against brute force, additive on a fitted model.
+
+The tree and the training rows below are made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Championship forecast: exact cases, tie rules, sums and partition independence."""
+"""Championship forecast: exact cases, tie rules, sums and partition independence.
+
+The standings and calendars below are made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Hand-computed cases for the rules that are easy to get wrong, on rows built here."""
+"""Hand-computed cases for the rules that are easy to get wrong, on rows built here.
+
+Drivers, teams, circuits and results below are made up for the test.
+"""
 
 from __future__ import annotations
 

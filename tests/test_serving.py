@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 
 import pytest
 
 from pitwall import queries
-from pitwall.plans import retrain
+from pitwall.operators import explain, models
+from pitwall.plans import retrain, serving
 from pitwall.plans.registry import ModelRegistry
 from pitwall.sources.tables import Tables
 
@@ -84,3 +86,19 @@ def test_retrain_aborts_on_an_empty_range_and_promotes_a_first_fit(spark, sf_dir
     again = retrain.retrain_podium_model(spark, store_path, t.feed_payloads, t.circuits, registry).collect()[0]
     assert again.status == "promoted" and again.accuracy == first.accuracy
     assert len([r for r in registry.runs() if r["version"]]) == 1
+
+
+def test_attributions_of_scored_entrants_add_up_to_their_log_odds(spark, sf_dir):
+    model = serving.podium_model(spark, sf_dir)
+    entries = serving.race_entries(spark, sf_dir)
+    long = explain.explain_predictions_long(spark, model, entries).collect()
+    table = explain.tree_table(spark, model)
+    expected = sum(w * explain.tree_expected_value(t) for t, w in zip(table["trees"], table["weights"])) * 2
+    scored = model.transform(models.fill_features(entries, models.RACE_FEATURES)).collect()
+    sums = {}
+    for r in long:
+        sums[(r.series, r.driver)] = sums.get((r.series, r.driver), 0.0) + r.raw_value
+    assert len(sums) == len(scored)
+    for r in scored:
+        log_odds = 2 * r.rawPrediction[1]
+        assert math.isclose(expected + sums[(r.series, r.driver)], log_odds, abs_tol=1e-6)

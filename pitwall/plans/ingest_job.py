@@ -6,7 +6,8 @@ Steps, all over the whole payload table:
 2. write failed payloads, with their reason, to ``quarantine``;
 3. write each typed table (schedule, race results, qualifying, driver and
    constructor standings, season driver lists, current drivers) from the
-   payloads chosen for it: the latest usable one per grain;
+   payloads chosen for it, the latest usable one per grain, one folder per
+   season (per series for the current driver list);
 4. return one row per payload: outcome, whether it was used, and how many
    rows it contributed.
 
@@ -47,7 +48,7 @@ def ingest_feed(payloads: DataFrame, out_dir: str) -> DataFrame:
     counts = []
     for table, rows in feed.typed_rows_with_payload(payloads).items():
         path = os.path.join(out_dir, table)
-        rows.write.mode("overwrite").parquet(path)
+        rows.write.mode("overwrite").partitionBy(*feed.PARTITIONS[table]).parquet(path)
         written = spark.read.parquet(path)
         counts.append(written.groupBy("payload_id").agg(F.count(F.lit(1)).alias("n")))
     per_payload = counts[0]
@@ -58,5 +59,5 @@ def ingest_feed(payloads: DataFrame, out_dir: str) -> DataFrame:
 
 
 def typed_table(spark, out_dir: str, table: str) -> DataFrame:
-    """A written typed table without its payload tag."""
-    return spark.read.parquet(os.path.join(out_dir, table)).drop("payload_id")
+    """A written typed table (one folder per season) without its payload tag."""
+    return spark.read.parquet(os.path.join(out_dir, table)).select(*feed.TYPED_COLUMNS[table])

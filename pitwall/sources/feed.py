@@ -336,6 +336,24 @@ TYPED_TABLES: dict[str, tuple[str, str, list[str]]] = {
 }
 
 
+# Typed tables are stored one folder per season (per series for the current
+# driver list), the grain at which a new winning payload replaces rows.
+SEASON_KEYS = {table: (["series"] if table == "current_drivers" else ["series", "year"])
+               for table in TYPED_TABLES}
+PARTITIONS = {table: (["series"] if table == "current_drivers" else ["year", "series"])
+              for table in TYPED_TABLES}
+TYPED_COLUMNS = {
+    "schedule": ["series", "year", "round", "gp_name", "circuit", "country", "race_date"],
+    "race_results": RESULT_COLUMNS,
+    "qualifying_results": QUALIFYING_COLUMNS,
+    "driver_standings": ["series", "year", "round", "position", "driver", "full_name", "constructor",
+                         "points", "wins"],
+    "constructor_standings": ["series", "year", "round", "position", "constructor", "points", "wins"],
+    "season_drivers": ["series", "year", "list_index", "code", "full_name"],
+    "current_drivers": ["series", "driver", "full_name", "team", "number"],
+}
+
+
 def chosen_payloads(payloads: DataFrame) -> DataFrame:
     """(payload_id, table) of every payload chosen for a typed table."""
     base = payloads

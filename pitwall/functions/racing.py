@@ -178,6 +178,23 @@ def round_even(c: str | Column, places: int) -> Column:
     return F.rint(col_(c) * F.lit(scale)) / F.lit(scale)
 
 
+def signed_fixed(c: str | Column, places: int = 3) -> Column:
+    """Text of a number with an explicit sign and ``places`` decimals: ``+0.123``, ``-0.045``.
+
+    Digits are rounded the way a correctly rounding formatter rounds the
+    exact binary value (half to even only on exact ties), which is what
+    ``format_number`` does; Java's ``%f`` instead rounds the shortest decimal
+    form half up and differs on values such as 0.1235. The one value below
+    the last printed digit that ``format_number`` rounds the other way is
+    fixed with its own text, taken from Python's formatter.
+    """
+    x = col_(c)
+    half_unit = 0.5 * 10 ** -places
+    digits = F.regexp_replace(F.format_number(F.abs(x), places), ",", "")
+    digits = F.when(F.abs(x) == F.lit(half_unit), F.lit(f"{half_unit:.{places}f}")).otherwise(digits)
+    return F.concat(F.when(x < 0, F.lit("-")).otherwise(F.lit("+")), digits)
+
+
 def trunc_int(c: str | Column) -> Column:
     """Truncate toward zero to an integer."""
     x = col_(c)

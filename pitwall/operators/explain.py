@@ -260,7 +260,7 @@ def stand_in_attributions(entry_rows: DataFrame, features: list[str] = RACE_FEAT
 
 def helped_hurt(factors: DataFrame, helped_n: int = 3, hurt_n: int = 2) -> DataFrame:
     """One line per entrant: the first positive and the first negative factors, in rank order."""
-    label = F.format_string("%s (%+.3f)", F.col("feature"), F.col("value"))
+    label = F.format_string("%s (%s)", F.col("feature"), R.signed_fixed("value", 3))
     sign = F.when(F.col("value") > 0, 1).when(F.col("value") < 0, -1).otherwise(0)
     w = Window.partitionBy("series", "driver", "_sign").orderBy("rank")
     rows = factors.withColumn("_sign", sign).withColumn("_n", F.row_number().over(w))

@@ -181,3 +181,11 @@ def test_a_grid_conflict_blocks_scoring_that_series(spark):
     circuits = spark.createDataFrame([], "circuit_id bigint, circuit_name string, layout_class string")
     out = entries.race_entry_features(feats, roster, None, cal, circuits, grid=grid).collect()
     assert sorted((r.series, r.driver, r.grid) for r in out) == [(2, "B", 1), (2, "D", 2)]
+
+
+def test_signed_fixed_matches_a_correctly_rounding_formatter(spark):
+    # Every 4-decimal value from -2 to 2, plus a few larger ones.
+    values = [k / 10000 for k in range(-20000, 20001)] + [123.4565, -987.6545, 1234.5675]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r[0] for r in df.select(R.signed_fixed("v", 3)).collect()]
+    assert got == [f"{v:+.3f}" for v in values]

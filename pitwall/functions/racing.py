@@ -204,14 +204,3 @@ def trunc_int(c: str | Column) -> Column:
 def nan_to_null(c: str | Column) -> Column:
     x = col_(c)
     return F.when(~F.isnan(x), x)
-
-
-def unit_uniform(*parts: Column, salt: int = 0) -> Column:
-    """A uniform number in (0, 1) derived from a hash of the given columns.
-
-    Deterministic: the same key gives the same number on any partitioning.
-    """
-    h = F.xxhash64(F.lit(salt), *parts)
-    # Keep 52 bits so the value maps exactly onto a double.
-    bits = F.shiftright(h, 12).bitwise_and(F.lit((1 << 52) - 1))
-    return (bits.cast("double") + F.lit(0.5)) / F.lit(float(1 << 52))

@@ -65,10 +65,6 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, name)
 
 
-def column_names(name: str) -> list[str]:
-    return [part.strip().split(" ")[0] for part in SCHEMAS[name].split(",")]
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one stored table with its declared column set and types."""
     try:

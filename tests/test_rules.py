@@ -189,3 +189,12 @@ def test_signed_fixed_matches_a_correctly_rounding_formatter(spark):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = [r[0] for r in df.select(R.signed_fixed("v", 3)).collect()]
     assert got == [f"{v:+.3f}" for v in values]
+
+
+def test_reverse_roster_lookup_matches_exact_names(spark):
+    roster = spark.createDataFrame([(1, "AAA", "Ann Alpha"), (2, "AAA", "Ann Alpha"), (1, "BBB", "Bo Beta")],
+                                   "series int, code string, name string")
+    names = spark.createDataFrame([(1, "Ann Alpha"), (1, "ann alpha"), (2, "Ann Alpha"), (1, "Cy Gamma")],
+                                  "series int, name string")
+    got = sorted((r.series, r.name, r.code) for r in standings.roster_code_by_name(names, roster).collect())
+    assert got == [(1, "Ann Alpha", "AAA"), (1, "Cy Gamma", None), (1, "ann alpha", None), (2, "Ann Alpha", "AAA")]

@@ -7,22 +7,15 @@ mix and every scoring query of one data set reuses the same promoted fit.
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.operators import entries, features
 from pitwall.plans import modeling
 from pitwall.plans.registry import ModelRegistry
-from pitwall.session import job_dir
+from pitwall.session import data_key, job_dir
 from pitwall.sources.tables import Tables
 
 
-def data_key(base_dir: str) -> str:
-    return hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
-
-
 def model_registry(spark: SparkSession, base_dir: str, name: str) -> ModelRegistry:
     """The registry of model ``name`` trained on the tables of ``base_dir``."""
     return ModelRegistry(spark, job_dir(spark, "models", data_key(base_dir), name))

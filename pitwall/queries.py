@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from pitwall.operators import entries, explain, features, forecast, laps, models, profiles, standings
 from pitwall.plans import ingest_job, modeling, reports, retrain, serving
 from pitwall.plans import standings_overview as overview
-from pitwall.session import job_dir
+from pitwall.session import data_key, job_dir
 from pitwall.sources import feed, store
 from pitwall.sources.tables import Tables
 from pitwall.streaming import feed_stream
 
 
 def _job_dir(spark: SparkSession, base_dir: str, name: str) -> str:
-    return job_dir(spark, "jobs", serving.data_key(base_dir), name)
+    return job_dir(spark, "jobs", data_key(base_dir), name)
 
 
 def result_labels(spark: SparkSession, base_dir: str) -> DataFrame:

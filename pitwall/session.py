@@ -8,6 +8,7 @@ checkpoint folder at all (a laptop, a unit test) is a private one created.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import zipfile
@@ -63,6 +64,15 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(workspace_dir(spark), *parts)
 
 
+def data_key(base_dir: str) -> str:
+    """A short name for a table folder, the same from every working directory.
+
+    A path without a scheme is local and made absolute; a URI is kept.
+    """
+    path = base_dir.rstrip("/") if "://" in base_dir else os.path.abspath(base_dir)
+    return hashlib.sha1(path.encode()).hexdigest()[:12]
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the checkpoint folder.
 

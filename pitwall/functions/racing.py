@@ -90,7 +90,7 @@ def dnf_flag(status: str | Column) -> Column:
 
 
 def is_ascii_digits(text: str | Column) -> Column:
-    return F.coalesce(col_(text).rlike("^[0-9]+$"), F.lit(False))
+    return F.coalesce(col_(text).rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def digits_to_int(text: str | Column) -> Column:
@@ -102,13 +102,19 @@ def digits_to_int(text: str | Column) -> Column:
 def text_to_int(text: str | Column) -> Column:
     """Integer of an optionally signed integer text, else NULL."""
     t = col_(text)
-    return F.when(F.coalesce(t.rlike("^[+-]?[0-9]+$"), F.lit(False)), t.try_cast("int"))
+    return F.when(F.coalesce(t.rlike(r"^[+-]?[0-9]+\z"), F.lit(False)), t.try_cast("int"))
 
 
 def text_to_double(text: str | Column) -> Column:
     return col_(text).try_cast("double")
 
 
+def text_to_date(text: str | Column) -> Column:
+    """Date of a text written ``YYYY-MM-DD``, else NULL."""
+    t = col_(text)
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), t.try_cast("date"))
+
+
 def lap_text_to_seconds(text: str | Column) -> Column:
     """Seconds of a lap time written ``m:ss.fff`` or as plain seconds.
 
@@ -117,8 +123,8 @@ def lap_text_to_seconds(text: str | Column) -> Column:
     """
     t = col_(text)
     number = r"[0-9]+(\.[0-9]*)?|\.[0-9]+"
-    minutes_form = t.rlike(rf"^[0-9]+:({number})$")
-    seconds_form = t.rlike(rf"^({number})$")
+    minutes_form = t.rlike(rf"^[0-9]+:({number})\z")
+    seconds_form = t.rlike(rf"^({number})\z")
     minutes = F.split_part(t, F.lit(":"), F.lit(1)).try_cast("int")
     seconds = F.split_part(t, F.lit(":"), F.lit(2)).try_cast("double")
     return (F.when(minutes_form, minutes * 60 + seconds)

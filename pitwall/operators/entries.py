@@ -5,7 +5,8 @@ last race), then the next race's grid slot, circuit type, round and year.
 Teams that are new or have raced fewer than three times get a midfield
 stand-in for their team features, and listed rookies get the field-average
 qualifying form. All stand-ins are per-series aggregates over the small
-per-team summaries, joined back by key.
+per-team summaries, joined back by key. The feature table is settled once, as
+the latest rows, team counts and stand-ins all read it.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pitwall.operators.features import RACE_FEATURES
 from pitwall.operators.standings import (CURRENT_YEAR, DEFAULT_AS_OF, next_race,
                                          starting_grid_from_points)
 from pitwall.functions import racing as R
+from pitwall.session import cut_lineage
 
 MIDFIELD_RANK = 6
 MIN_TEAM_RACES = 3
@@ -121,6 +123,7 @@ def race_entry_features(features: DataFrame, roster: DataFrame, standings: DataF
     ``grid`` (series, code, grid) overrides the default grid taken from the
     current championship order.
     """
+    features = cut_lineage(features)
     base_cols = [c for c in RACE_FEATURES if c not in ("round", "year")]
     ros = roster.dropDuplicates(["series", "code"]).select("series", "code", "team")
     latest = _latest_rows(features, base_cols)
@@ -161,6 +164,7 @@ def qualifying_entry_features(features: DataFrame, roster: DataFrame, race_calen
                               circuits: DataFrame, as_of=DEFAULT_AS_OF, weather: str = "Dry",
                               year: int = CURRENT_YEAR) -> DataFrame:
     """Scoring rows for each series' next qualifying session, one per roster entrant."""
+    features = cut_lineage(features)
     base_cols = ["driver_5race_avg_quali_pos", "driver_quali_pos_std", "constructor_quali_pace_score"]
     ros = roster.dropDuplicates(["series", "code"]).select("series", "code", "team", "is_rookie")
     latest = _latest_rows(features, base_cols + ["is_wet"])

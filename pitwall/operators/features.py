@@ -119,11 +119,11 @@ def constructor_dnf_rate(race_results: DataFrame) -> DataFrame:
 def circuit_layouts(circuits: DataFrame) -> DataFrame:
     """The fixed circuit list as a small dimension: exact name to layout type.
 
-    The list does not grow with the data (a few dozen venues), so it is
-    broadcast to every join that uses it.
+    The list does not grow with the data (a few dozen venues), so Spark sends
+    it to every task of a join by its size.
     """
-    return F.broadcast(circuits.select(F.col("circuit_name").alias("_layout_name"),
-                                       F.col("layout_class").alias("_layout_class")))
+    return circuits.select(F.col("circuit_name").alias("_layout_name"),
+                           F.col("layout_class").alias("_layout_class"))
 
 
 def with_circuit_type(rows: DataFrame, circuits: DataFrame, circuit_col: str = "circuit") -> DataFrame:

@@ -14,16 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions import racing as R
-from pitwall.session import broadcast_if_small
 
 SESSION = ["series", "year", "round", "session_type"]
 # A lap row is identified by its session, driver and lap number: rows sharing
 # this key are repeats of one landed row.
 LAP_KEY = SESSION + ["driver", "lap_number"]
 MIN_CLEAN_LAP_MS = 60000
-# Chosen-lap keys are about 40 bytes a row: two million rows stay well within
-# a broadcast that every executor can hold.
-MAX_BROADCAST_KEYS = 2_000_000
 
 
 def clean_laps(laps: DataFrame, min_lap_ms: int = MIN_CLEAN_LAP_MS) -> DataFrame:
@@ -136,16 +132,14 @@ def lap_telemetry(laps: DataFrame, telemetry: DataFrame, lap_number: int | None
 
     The telemetry table is the largest input: it is filtered to race sessions
     at the scan, semi-joined to the chosen-lap keys (one per race driver), and
-    only the surviving samples are de-duplicated. The keys are broadcast when
-    their counted size allows it, so the telemetry is never shuffled whole;
-    beyond that bound the join falls back to a shuffle join, where adaptive
-    execution splits a skewed key (a car logging many laps).
+    only the surviving samples are de-duplicated. Adaptive execution sends the
+    keys to all tasks if they turn out small, and else splits a skewed key (a
+    car logging many laps).
     """
     samples = telemetry.where(F.col("session_type") == "R")
     if lap_number is not None:
         return samples.where(F.col("lap_number") == lap_number).dropDuplicates()
-    keys = broadcast_if_small(chosen_race_laps(laps), MAX_BROADCAST_KEYS)
-    picked = samples.join(keys, ["series", "year", "round", "driver", "lap_number"], "left_semi")
+    picked = samples.join(chosen_race_laps(laps), ["series", "year", "round", "driver", "lap_number"], "left_semi")
     return picked.select(*telemetry.columns).dropDuplicates()
 
 

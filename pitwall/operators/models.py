@@ -18,6 +18,7 @@ holding the cut, and only the rows of that one bucket are ranked exactly.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -31,6 +32,8 @@ from pyspark.sql import functions as F
 from pitwall.functions import racing as R
 from pitwall.operators.features import QUALIFYING_FEATURES, RACE_FEATURES
 
+log = logging.getLogger(__name__)
+
 PODIUM_CLASS_WEIGHT = 6.0
 MIN_SESSIONS = 10
 HASH_BUCKET_BITS = 12
@@ -132,6 +135,15 @@ def session_split(qualifying_features: DataFrame, fraction: float = 0.2, seed: i
     return out, too_small
 
 
+def report_small_series(too_small: DataFrame, named: int = 20) -> None:
+    """Warn about series with too few sessions: how many there are, and the first few by name."""
+    count = too_small.count()
+    if count:
+        first = [f"{r['series']} ({r['sessions']})" for r in too_small.orderBy("series").take(named)]
+        log.warning("%d series have too few qualifying sessions and get no rows: %s%s",
+                    count, ", ".join(first), ", ..." if count > named else "")
+
+
 def session_split_report(rows: DataFrame) -> DataFrame:
     return rows.select("series", "year", "round", "driver", "position", "relevance", "group_size",
                        "split", "session_weight")
@@ -143,15 +155,20 @@ RACE_ROW_KEY = ["series", "year", "round", "driver", "constructor", "grid", "pos
 QUALIFYING_ROW_KEY = ["series", "year", "round", "driver", "constructor", "position"]
 
 
+#: Training rows that one task handles per boosting step.
+ROWS_PER_PARTITION = 20_000
+
+
 def stable_layout(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Rows in a layout fixed by their own values: hashed on ``key`` into the
-    cluster's default parallelism, sorted within each partition.
+    """Rows in a layout fixed by their own values: hashed on ``key`` into a number
+    of partitions that follows from the row count, sorted within each partition.
 
     Boosting samples rows per partition with the seed, so without this the
     fitted trees would depend on how an upstream plan happened to partition
-    the data; with it, the same rows and seed give the same model.
+    the data; with it, the same rows and seed give the same model on a
+    cluster of any size.
     """
-    slots = rows.sparkSession.sparkContext.defaultParallelism
+    slots = -(-rows.count() // ROWS_PER_PARTITION) or 1
     return rows.repartition(slots, *key).sortWithinPartitions(*key)
 
 

@@ -49,7 +49,7 @@ def ingest_feed(payloads: DataFrame, out_dir: str) -> DataFrame:
     for table, rows in feed.typed_rows_with_payload(payloads).items():
         path = os.path.join(out_dir, table)
         rows.write.mode("overwrite").partitionBy(*feed.PARTITIONS[table]).parquet(path)
-        written = spark.read.parquet(path)
+        written = spark.read.schema(rows.schema).parquet(path)  # declared: a table without rows has no file to infer from
         counts.append(written.groupBy("payload_id").agg(F.count(F.lit(1)).alias("n")))
     per_payload = counts[0]
     for c in counts[1:]:
@@ -60,4 +60,5 @@ def ingest_feed(payloads: DataFrame, out_dir: str) -> DataFrame:
 
 def typed_table(spark, out_dir: str, table: str) -> DataFrame:
     """A written typed table (one folder per season) without its payload tag."""
-    return spark.read.parquet(os.path.join(out_dir, table)).select(*feed.TYPED_COLUMNS[table])
+    rows = spark.read.schema(feed.typed_schema(spark, table)).parquet(os.path.join(out_dir, table))
+    return rows.select(*feed.TYPED_COLUMNS[table])

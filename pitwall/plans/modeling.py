@@ -70,7 +70,8 @@ def fit_podium_model(race_features: DataFrame, registry: ModelRegistry,
     registry.log(model="podium", version=version, status="promoted" if promoted else "flagged",
                  promoted=promoted, years=years, train_rows=metrics["train_rows"],
                  test_rows=metrics["test_rows"], accuracy=round(float(metrics["accuracy"]), 4),
-                 era_weights=era_weights_text(weights), **(extra_log or {}))
+                 era_weights=era_weights_text(weights),
+                 **{"rows": metrics["train_rows"] + metrics["test_rows"]} | (extra_log or {}))
     if not promoted:
         log.warning("podium model %s flagged: accuracy %.4f fell more than the tolerance",
                     version, metrics["accuracy"])
@@ -103,9 +104,7 @@ def fit_ranker_model(qualifying_features: DataFrame, registry: ModelRegistry,
                      extra_log: dict | None = None) -> RankerFit:
     """Whole-session split, fit, evaluate pole and top-three hits, save, gate and log."""
     rows, too_small = models.session_split(qualifying_features, era_weights=era_weights)
-    for r in too_small.collect():
-        log.warning("series %s has only %s qualifying sessions; left out of the ranker",
-                    r["series"], r["sessions"])
+    models.report_small_series(too_small)
     rows = cut_lineage(rows)
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
@@ -125,7 +124,7 @@ def fit_ranker_model(qualifying_features: DataFrame, registry: ModelRegistry,
                  pole_accuracy=round(float(metrics["pole_accuracy"]), 4),
                  top3_accuracy=round(float(metrics["top3_accuracy"]), 4),
                  era_weights=era_weights_text(R.ERA_WEIGHTS if era_weights is None else era_weights),
-                 **(extra_log or {}))
+                 **{"rows": rows.count()} | (extra_log or {}))
     return RankerFit(model, version, metrics, rows, promoted)
 
 

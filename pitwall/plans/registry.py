@@ -19,6 +19,7 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import Row, SparkSession
+from pyspark.sql import functions as F
 
 RUN_SCHEMA = (
     "run_at timestamp, model string, version string, status string, promoted boolean, "
@@ -79,18 +80,31 @@ class ModelRegistry:
         return Row(**row)
 
     def promoted(self) -> Row | None:
-        rows = [r for r in self.runs() if r["promoted"]]
-        return rows[-1] if rows else None
+        """The latest promoted run, with the time its model was fitted as ``fitted_at``.
+
+        A run that reuses a model is logged too, but the model's age counts
+        from the first run of its version.
+        """
+        try:
+            runs = self.spark.read.schema(RUN_SCHEMA).parquet(self.runs_path)
+        except AnalysisException:
+            return None
+        by_version = runs.where("promoted AND version IS NOT NULL").groupBy("version").agg(
+            F.min("run_at").alias("fitted_at"), F.max_by(F.struct(*RUN_FIELDS), "run_at").alias("run"))
+        return by_version.select("run.*", "fitted_at").orderBy(F.desc("run_at"), F.desc("version")).first()
 
     def fresh_promoted(self, max_age_days: int = STALE_AFTER_DAYS) -> Row | None:
-        """The promoted run if it was logged within ``max_age_days``; else None (stale)."""
+        """The promoted run if its model was fitted within ``max_age_days``; else None (stale)."""
         row = self.promoted()
-        if row is None or row["run_at"] is None:
-            return None
-        if now_utc() - row["run_at"] > dt.timedelta(days=max_age_days):
+        if row is None or now_utc() - row["fitted_at"] > dt.timedelta(days=max_age_days):
             return None
         return row
 
+    def log_reuse(self, row: Row, run_at: dt.datetime, **current) -> Row:
+        """Log a run that kept the model of ``row``, with its figures and the ``current`` counts."""
+        figures = {name: row[name] for name in RUN_FIELDS}
+        return self.log(**figures | current | {"run_at": run_at, "status": "reused", "promoted": True})
+
     def passes_gate(self, metric: str, value: float, tolerance: float = QUALITY_TOLERANCE) -> bool:
         """Promote when nothing was promoted before or the metric held within the tolerance."""
         row = self.promoted()

@@ -263,9 +263,9 @@ def roster_code_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed.roster_code_mismatches(t.roster, t.feed_payloads)
 
 
-def season_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored results of seasons 2020 to 2026 as one table."""
-    return store.season_history(Tables(spark, base_dir).race_results)
+def season_history(spark: SparkSession, base_dir: str, kind: str = "results") -> DataFrame:
+    """Stored results, or with ``kind`` "qualifying" stored qualifying, of seasons 2020 to 2026."""
+    return store.season_history(getattr(Tables(spark, base_dir), store.STORE_TABLES[kind]))
 
 
 def refresh_seasons(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -345,7 +345,8 @@ def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def session_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole-session 80/20 split of the qualifying ranker's rows."""
-    rows, _ = models.session_split(serving.qualifying_features(Tables(spark, base_dir)))
+    rows, too_small = models.session_split(serving.qualifying_features(Tables(spark, base_dir)))
+    models.report_small_series(too_small)
     return models.session_split_report(rows)
 
 
@@ -463,7 +464,7 @@ def retrain_podium_model(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return retrain.retrain_podium_model(
         spark, _job_dir(spark, base_dir, "results_store"), t.feed_payloads, t.circuits,
-        serving.model_registry(spark, base_dir, "podium-retrain"), initial=t.race_results)
+        serving.model_registry(spark, base_dir, "podium"), initial=t.race_results)
 
 
 def retrain_qualifying_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -471,7 +472,7 @@ def retrain_qualifying_model(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return retrain.retrain_qualifying_model(
         spark, _job_dir(spark, base_dir, "qualifying_store"), t.feed_payloads, t.circuits,
-        serving.model_registry(spark, base_dir, "qualifying-retrain"), initial=t.qualifying_results)
+        serving.model_registry(spark, base_dir, "qualifying"), initial=t.qualifying_results)
 
 
 def ingest_feed(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Jobs never hard-code a storage location. Anything a job writes (typed tables,
 models, run logs, lineage cuts) goes below a *workspace*: the shared folder
 the cluster names in ``spark.checkpoint.dir``. Only when a session has no
-checkpoint folder at all (a laptop, a unit test) is a private one created.
+checkpoint folder at all and runs on one machine is a private one created.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ import zipfile
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -52,6 +51,8 @@ def workspace_dir(spark: SparkSession) -> str:
     if not path:
         path = sc.getCheckpointDir()
     if not path:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines of the cluster share")
         path = tempfile.mkdtemp(prefix="pitwall-")
         spark.conf.set(CHECKPOINT_CONF, path)
     if sc.getCheckpointDir() is None:
@@ -83,19 +84,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else as it is.
-
-    For join sides derived from the data (not fixed lists): the side is
-    settled with a reliable checkpoint, counted, and only broadcast when the
-    count proves it small; a larger side takes the ordinary shuffle join.
-    """
-    settled = cut_lineage(df)
-    if settled.count() <= max_rows:
-        return F.broadcast(settled)
-    return settled
-
-
 _SHIPPED: set[str] = set()
 
 

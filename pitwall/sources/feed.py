@@ -14,10 +14,12 @@ chosen bodies are fully parsed and exploded.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitwall.functions import racing as R
+from pitwall.sources.tables import SCHEMAS
 
 RESULTS_API = "results_api"
 TIMING_API = "timing_api"
@@ -51,6 +53,8 @@ RESULTS_API_SCHEMA = (
     f"StandingsTable: struct<StandingsLists: array<{_STANDINGS_LIST}>>, "
     f"DriverTable: struct<Drivers: array<{_DRIVER}>>>"
 )
+
+
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
     """One row per payload id; a payload landed twice is the same row.
 
@@ -61,7 +65,9 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def parses(body: Column) -> Column:
-    return body.isNotNull() & F.try_parse_json(body).isNotNull()
+    """Whether a body is JSON, of any size and with repeated keys or without."""
+    return (F.json_object_keys(body).isNotNull() | F.json_array_length(body).isNotNull()
+            | F.get_json_object(body, "$").isNotNull())
 
 
 def usable(payloads: DataFrame, source: str, endpoint: str) -> DataFrame:
@@ -102,7 +108,7 @@ def ingest_schedule(payloads: DataFrame) -> DataFrame:
         F.col("_race.raceName").alias("gp_name"),
         F.col("_race.Circuit.circuitName").alias("circuit"),
         F.col("_race.Circuit.Location.country").alias("country"),
-        F.col("_race.date").try_cast("date").alias("race_date"),
+        R.text_to_date("_race.date").alias("race_date"),
     )
 
 
@@ -163,7 +169,8 @@ def _standings(payloads: DataFrame, endpoint: str, field: str) -> DataFrame:
     winner = (entries.groupBy("series", "year", "round")
               .agg(F.max(F.struct("fetched_at", "payload_id")).alias("_w"))
               .select("series", "year", "round", F.col("_w.payload_id").alias("payload_id")))
-    return entries.join(winner, ["series", "year", "round", "payload_id"], "left_semi")
+    # A payload describes one snapshot, so its id and season say which rows won.
+    return entries.join(winner.select("series", "year", "payload_id"), ["series", "year", "payload_id"], "left_semi")
 
 
 def _driver_standing_rows(payloads: DataFrame) -> DataFrame:
@@ -199,8 +206,9 @@ def ingest_constructor_standings(payloads: DataFrame) -> DataFrame:
 def constructor_standings_latest(payloads: DataFrame, n: int | None = None) -> DataFrame:
     """Each season's highest-round constructors' table, in the feed's order."""
     rows = ingest_constructor_standings(payloads)
-    last = rows.groupBy("series", "year").agg(F.max("round").alias("round"))
-    rows = rows.join(last, ["series", "year", "round"], "left_semi")
+    last = rows.groupBy(F.col("series").alias("_s"), F.col("year").alias("_y")).agg(F.max("round").alias("_last"))
+    rows = rows.join(last, (F.col("series") == F.col("_s")) & (F.col("year") == F.col("_y"))
+                     & F.col("round").eqNullSafe(F.col("_last")), "left_semi")
     if n is not None:
         rows = rows.where(F.col("position") <= n)
     return rows.select("series", "year", "round", "position", "constructor", "points", "wins")
@@ -220,26 +228,29 @@ def season_drivers(payloads: DataFrame) -> DataFrame:
                        F.concat_ws(" ", "_d.givenName", "_d.familyName").alias("full_name"))
 
 
+def _session_entrants(payloads: DataFrame) -> DataFrame:
+    """Timing-feed driver payloads whose body is a list."""
+    return usable(payloads, TIMING_API, "drivers").where(F.json_array_length("body").isNotNull())
+
+
 def _current_driver_rows(payloads: DataFrame) -> DataFrame:
-    base = payloads
-    # Timing-feed records are read through VARIANT rather than a struct schema:
-    # an absent key must become '' while a JSON null stays NULL.
-    ok = usable(base, TIMING_API, "drivers").where(
-        F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>").isNotNull())
-    picked = latest_per(ok, ["series"])
+    picked = latest_per(_session_entrants(payloads), ["series"])
+    # Records are read as maps rather than structs: an absent key must become
+    # '' while a JSON null stays NULL. Of a repeated key the last value counts.
     recs = picked.select("payload_id", "series",
-                         F.posexplode(F.try_variant_get(F.try_parse_json("body"), "$",
-                                                        "array<variant>")).alias("_idx", "_v"))
+                         F.posexplode(F.from_json("body", "array<string>")).alias("_idx", "_record"))
+    recs = recs.withColumn("_entries", F.map_entries(F.from_json("_record", "map<string,string>")))
+
+    def entry(name: str) -> Column:
+        return F.try_element_at(F.filter("_entries", lambda e: e["key"] == name), F.lit(-1))
 
-    def field(name: str, typ: str = "string") -> Column:
-        raw = F.try_variant_get("_v", f"$.{name}", "variant")
-        return F.when(raw.isNull(), F.lit("")).otherwise(F.try_variant_get("_v", f"$.{name}", typ))
+    def field(name: str) -> Column:
+        return F.when(entry(name).isNull(), F.lit("")).otherwise(entry(name)["value"])
 
     coded = recs.select(
-        "payload_id", "series", "_idx",
-        F.try_variant_get("_v", "$.name_acronym", "string").alias("driver"),
+        "payload_id", "series", "_idx", entry("name_acronym")["value"].alias("driver"),
         field("full_name").alias("full_name"), field("team_name").alias("team"),
-        F.try_variant_get("_v", "$.driver_number", "int").alias("number"),
+        entry("driver_number")["value"].try_cast("int").alias("number"),
     ).where(F.col("driver").isNotNull() & (F.col("driver") != ""))
     first = coded.groupBy("payload_id", "series", "driver").agg(
         F.min(F.struct("_idx", "full_name", "team", "number")).alias("_f"))
@@ -253,44 +264,39 @@ def ingest_current_drivers(payloads: DataFrame) -> DataFrame:
 
 
 # Where each endpoint's list sits in its body.
-LIST_PATHS: dict[tuple[str, str], str] = {
-    (RESULTS_API, "schedule"): "$.MRData.RaceTable.Races",
-    (RESULTS_API, "results"): "$.MRData.RaceTable.Races",
-    (RESULTS_API, "qualifying"): "$.MRData.RaceTable.Races",
-    (RESULTS_API, "driverStandings"): "$.MRData.StandingsTable.StandingsLists",
-    (RESULTS_API, "constructorStandings"): "$.MRData.StandingsTable.StandingsLists",
-    (RESULTS_API, "drivers"): "$.MRData.DriverTable.Drivers",
-    (TIMING_API, "drivers"): "$",
+_LIST_FIELDS: dict[str, tuple[str, str]] = {
+    "schedule": ("RaceTable", "Races"),
+    "results": ("RaceTable", "Races"),
+    "qualifying": ("RaceTable", "Races"),
+    "driverStandings": ("StandingsTable", "StandingsLists"),
+    "constructorStandings": ("StandingsTable", "StandingsLists"),
+    "drivers": ("DriverTable", "Drivers"),
 }
 
 
-def _list_length(parsed: Column, source: Column, endpoint: Column) -> Column:
-    """Length of the endpoint's list in a parsed body; NULL when missing or not an array."""
-    expr = None
-    for (src, ep), path in LIST_PATHS.items():
-        size = F.size(F.try_variant_get(parsed, path, "array<variant>"))
-        cond = (source == src) & (endpoint == ep)
-        expr = F.when(cond, size) if expr is None else expr.when(cond, size)
-    return expr
+def _list_length(body: Column, source: Column, endpoint: Column) -> Column:
+    """Length of the endpoint's list in a body; NULL when missing or not an array."""
+    length = F.when((source == TIMING_API) & (endpoint == "drivers"), F.json_array_length(body))
+    for name, (table, items) in _LIST_FIELDS.items():
+        found = F.from_json(body, f"MRData struct<{table}: struct<{items}: array<string>>>")["MRData"][table][items]
+        length = length.when((source == RESULTS_API) & (endpoint == name), F.size(found))
+    return length
 
 
 def payload_outcomes(payloads: DataFrame) -> DataFrame:
     """Per distinct payload: its metadata, outcome and, for failures, the reason.
 
-    Outcomes are computed on every landed row where it sits, from one
-    VARIANT parse of the body (validity and the list's length); only the
-    small outcome rows, without bodies, are shuffled to drop repeated
-    landings.
+    Outcomes are computed on every landed row where it sits; only the small
+    outcome rows, without bodies, are shuffled to drop repeated landings.
     """
-    parsed = F.try_parse_json(F.col("body"))
-    size = _list_length(parsed, F.col("source"), F.col("endpoint"))
+    size = _list_length(F.col("body"), F.col("source"), F.col("endpoint"))
     # size() of a NULL list is -1 under the legacy setting and NULL otherwise.
     good = (F.col("http_status") == 200) & parses(F.col("body")) & size.isNotNull() & (size >= 0)
     outcome = F.when(~F.coalesce(good, F.lit(False)), F.lit("failed")).when(
         size == 0, F.lit("empty")).otherwise(F.lit("ok"))
     reason = (F.when(F.col("http_status") != 200, F.format_string("http status %d", F.col("http_status")))
               .when(F.col("body").isNull(), F.lit("no body"))
-              .when(parsed.isNull(), F.lit("body is not valid JSON"))
+              .when(~parses(F.col("body")), F.lit("body is not valid JSON"))
               .otherwise(F.lit("expected list missing or not an array")))
     return distinct_payloads(payloads.select(
         "payload_id", "source", "endpoint", "series", "year", "round", "fetched_at", "http_status",
@@ -354,14 +360,17 @@ TYPED_COLUMNS = {
 }
 
 
+def typed_schema(spark: SparkSession, table: str) -> StructType:
+    """Schema of a typed table with its payload tag, for tables that may have no rows."""
+    return typed_rows_with_payload(spark.createDataFrame([], SCHEMAS["feed_payloads"]))[table].schema
+
+
 def chosen_payloads(payloads: DataFrame) -> DataFrame:
     """(payload_id, table) of every payload chosen for a typed table."""
     base = payloads
     parts = []
     for table, (source, endpoint, grain) in TYPED_TABLES.items():
-        ok = usable(base, source, endpoint)
-        if table == "current_drivers":
-            ok = ok.where(F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>").isNotNull())
+        ok = _session_entrants(base) if table == "current_drivers" else usable(base, source, endpoint)
         parts.append(latest_per(ok, grain).select("payload_id", F.lit(table).alias("table")))
     out = parts[0]
     for p in parts[1:]:
@@ -375,7 +384,7 @@ def typed_rows_with_payload(payloads: DataFrame) -> dict[str, DataFrame]:
         "payload_id", "series", "year", R.text_to_int("_race.round").alias("round"),
         F.col("_race.raceName").alias("gp_name"), F.col("_race.Circuit.circuitName").alias("circuit"),
         F.col("_race.Circuit.Location.country").alias("country"),
-        F.col("_race.date").try_cast("date").alias("race_date"))
+        R.text_to_date("_race.date").alias("race_date"))
     return {
         "schedule": sched,
         "race_results": _race_results_rows(payloads),

@@ -52,3 +52,12 @@ def test_shuffle_budget(spark, sf_dir, name):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert text.count("Exchange hashpartitioning") <= SHUFFLE_BUDGET[name], text
+
+
+def test_entry_features_read_the_results_once(spark, sf_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan_text(queries.race_entry_features(spark, sf_dir))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "race_results.parquet" not in text  # they are settled before the plan starts

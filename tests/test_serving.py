@@ -84,8 +84,8 @@ def test_retrain_aborts_on_an_empty_range_and_promotes_a_first_fit(spark, sf_dir
     assert first.status == "promoted" and first.promoted and first.rows == stored
     assert first.years == sorted(first.years) and first.train_rows + first.test_rows <= first.rows
     again = retrain.retrain_podium_model(spark, store_path, t.feed_payloads, t.circuits, registry).collect()[0]
-    assert again.status == "promoted" and again.accuracy == first.accuracy
-    assert len([r for r in registry.runs() if r["version"]]) == 1
+    assert again.status == "reused" and again.promoted and again.accuracy == first.accuracy
+    assert len({r["version"] for r in registry.runs() if r["version"]}) == 1
 
 
 def test_attributions_of_scored_entrants_add_up_to_their_log_odds(spark, sf_dir):

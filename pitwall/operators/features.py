@@ -155,6 +155,38 @@ def race_features(race_results: DataFrame, circuits: DataFrame) -> DataFrame:
     )
 
 
+def features_before_race(race_results: DataFrame, circuits: DataFrame) -> DataFrame:
+    """The podium model's features with nothing in them from the row's own race or later ones.
+
+    Form and circuit record of the driver, and points and retirements of the
+    team, are summed per race first; windows then run over earlier races only,
+    so two rows of one race never see each other.
+    """
+    rows = with_labels(labelled_results(race_results))
+
+    def earlier(key: list[str], **sums: tuple[str, int | None]) -> DataFrame:
+        """Mean of a column over the last so many earlier races (None: all) of each ``key``."""
+        races = rows.groupBy(*key, "year", "round").agg(
+            F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_{name}") for name, (c, _) in sums.items()])
+        order = Window.partitionBy(*key).orderBy("year", "round")
+        means = []
+        for name, (_, last) in sums.items():
+            w = order.rowsBetween(Window.unboundedPreceding if last is None else -last, -1)
+            means.append((F.sum(f"_{name}").over(w) / F.sum("_n").over(w)).alias(name))
+        return races.select(*key, "year", "round", *means)
+
+    driver, team = ["series", "driver"], ["series", "constructor"]
+    joined = (
+        rows.join(earlier(driver, driver_rolling_points=("points_scored", 5), driver_rolling_wins=("won", 10),
+                          driver_rolling_podiums=("podium", 10)), [*driver, "year", "round"], "left")
+        .join(earlier([*driver, "circuit"], driver_circuit_avg_pos=("position", None)),
+              [*driver, "circuit", "year", "round"], "left")
+        .join(earlier(team, constructor_avg_points=("points_scored", 5), constructor_dnf_rate=("dnf", 10)),
+              [*team, "year", "round"], "left"))
+    return with_circuit_type(joined, circuits).select(
+        "series", *RACE_FEATURES, "won", "podium", "position", "driver", "constructor", "circuit")
+
+
 def era_weights(race_results: DataFrame, weights: dict[int, float] | None = None) -> DataFrame:
     """Training weight per stored race, by season."""
     return (race_results.select("series", "year", "round").distinct()

@@ -162,3 +162,71 @@ def event_keys(race_calendar: DataFrame) -> DataFrame:
     """Lap-timing event name of every scheduled race."""
     return race_calendar.select("series", "year", "round", "gp_name",
                                 R.event_name("gp_name").alias("event_name"))
+
+
+def stint_pace(laps: DataFrame, min_lap_ms: int = MIN_CLEAN_LAP_MS) -> DataFrame:
+    """Laps, mean clean lap and tyre degradation per session, driver and stint.
+
+    ``trend_ms_per_lap`` is the median slope over all pairs of the stint's
+    clean laps with different tyre age, which one slow lap hardly moves. A
+    stint has as many laps as one set of tyres lasts, so the pairs stay few.
+    """
+    key = [*SESSION, "driver", "stint"]
+    clean = F.when(F.col("lap_time_ms") > min_lap_ms, F.struct("tyre_life", "lap_time_ms"))
+    known = F.when(F.col("compound") != "UNKNOWN", F.col("compound"))
+    by_compound = (
+        laps.select(*key, "lap_number", "compound", "tyre_life", "lap_time_ms").dropDuplicates(LAP_KEY)
+        .groupBy(*key, known.alias("_compound"))
+        .agg(F.count(F.lit(1)).alias("_laps"), F.collect_list(clean).alias("_clean")))
+    stints = by_compound.groupBy(*key).agg(
+        F.min(F.when(F.col("_compound").isNotNull(), F.struct(-F.col("_laps"), F.col("_compound").alias("name")))).alias("_top"),
+        F.sum("_laps").alias("laps"), F.flatten(F.collect_list("_clean")).alias("_clean"))
+
+    def slopes(one):
+        return F.transform(F.filter("_clean", lambda other: other["tyre_life"] > one["tyre_life"]),
+                           lambda other: (other["lap_time_ms"] - one["lap_time_ms"]) / (other["tyre_life"] - one["tyre_life"]))
+
+    ordered = stints.withColumn("_slopes", F.array_sort(F.flatten(F.transform("_clean", slopes))))
+    n = F.size("_slopes")
+    middle = (F.get("_slopes", F.floor((n - 1) / 2).cast("int")) + F.get("_slopes", F.floor(n / 2).cast("int"))) / 2
+    total = F.aggregate("_clean", F.lit(0).cast("long"), lambda acc, lap: acc + lap["lap_time_ms"])
+    return ordered.select(
+        *key, F.col("_top.name").alias("compound"), "laps", F.size("_clean").cast("long").alias("clean_laps"),
+        F.try_divide(total, F.size("_clean") * 1000).alias("mean_lap_s"),
+        F.when(n > 0, middle).alias("trend_ms_per_lap"))
+
+
+def lap_time_delta(laps: DataFrame, telemetry: DataFrame, step_m: int = 100) -> DataFrame:
+    """Running time gap to the session's quickest lap, every ``step_m`` metres of each driver's best lap.
+
+    A lap's time at a distance is interpolated between the two samples around
+    the point where it first gets that far. Windows run over the samples of one
+    lap.
+    """
+    lap = [*SESSION, "driver", "lap_number"]
+    sampled = telemetry.select(*lap).distinct()
+    best = (
+        clean_laps(laps).join(sampled, lap, "left_semi").groupBy(*SESSION, "driver")
+        .agg(F.min(F.struct("lap_time_ms", "lap_number")).alias("_best"))
+        .select(*SESSION, "driver", "_best.lap_number", "_best.lap_time_ms"))
+    in_order = Window.partitionBy(*lap).orderBy("time_ms", "distance")
+    samples = (
+        telemetry.select(*lap, "time_ms", "distance").join(best.select(*lap), lap, "left_semi")
+        .withColumn("_time_before", F.lag("time_ms").over(in_order))
+        .withColumn("_before", F.lag("distance").over(in_order))
+        .withColumn("_reached", F.max("distance").over(in_order.rowsBetween(Window.unboundedPreceding, -1))))
+    first_step = F.when(F.col("_reached").isNull(), F.lit(0)).otherwise(
+        F.greatest(F.floor(F.col("_reached") / step_m) + 1, F.lit(0))).cast("int")
+    last_step = F.floor(F.col("distance") / step_m).cast("int")
+    share = (F.col("distance_m") - F.col("_before")) / (F.col("distance") - F.col("_before"))
+    times = (
+        samples.withColumn("_first", first_step).withColumn("_last", last_step).where("_last >= _first")
+        .select("*", F.explode(F.sequence("_first", "_last")).alias("_step"))
+        .withColumn("distance_m", F.col("_step") * step_m)
+        .select(*lap, "distance_m", F.when(F.col("_before").isNull(), F.col("time_ms").cast("double")).otherwise(
+            F.col("_time_before") + share * (F.col("time_ms") - F.col("_time_before"))).alias("elapsed_ms")))
+    reference = best.groupBy(*SESSION).agg(
+        F.min(F.struct("lap_time_ms", "driver", "lap_number")).alias("_r")).select(*SESSION, "_r.driver", "_r.lap_number")
+    against = times.join(reference, lap, "left_semi").select(*SESSION, "distance_m", F.col("elapsed_ms").alias("_reference_ms"))
+    return times.join(against, [*SESSION, "distance_m"]).select(
+        *lap, "distance_m", "elapsed_ms", (F.col("elapsed_ms") - F.col("_reference_ms")).alias("gap_ms"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pitwall.operators import entries, explain, features, laps, profiles, standings
 from pitwall.plans import modeling
 from pitwall.plans.registry import ModelRegistry
+from pitwall.session import cut_lineage
 from pitwall.sources import store
 
 
@@ -118,3 +119,35 @@ def qualifying_grid_podium_report(race_results: DataFrame, qualifying_results: D
             .select("series", "driver", "predicted_quali_position", "grid", "podium_probability",
                     "predicted_position"))
 
+
+# ------------------------------------------------------------ weather
+
+def with_session_weather(quali_features: DataFrame, weather: DataFrame) -> DataFrame:
+    """Qualifying features with ``is_wet`` from each session's note; dry without one."""
+    session = ["series", "year", "round"]
+    wet = F.lower(F.trim("weather")).isin([w.lower() for w in entries.WET_WEATHER])
+    wet_sessions = weather.where(wet).select(*session, F.lit(1).alias("_wet")).distinct()
+    return quali_features.join(wet_sessions, session, "left").withColumn(
+        "is_wet", F.coalesce("_wet", F.lit(0))).drop("_wet")
+
+
+def qualifying_weather_forecast(qualifying_results: DataFrame, weather: DataFrame, roster: DataFrame,
+                                race_calendar: DataFrame, circuits: DataFrame, registry: ModelRegistry,
+                                as_of=standings.DEFAULT_AS_OF) -> DataFrame:
+    """Next qualifying order for a dry and for a wet session, from a ranker that knows past weather."""
+    rows = cut_lineage(with_session_weather(features.qualifying_features(qualifying_results, circuits), weather))
+    ranker = modeling.serving_ranker_model(rows, registry)
+
+    def order(condition: str, name: str) -> DataFrame:
+        scored = modeling.predict_qualifying(ranker, entries.qualifying_entry_features(
+            rows, roster, race_calendar, circuits, as_of, condition))
+        return scored.select("series", "driver", F.col("predicted_quali_position").alias(name))
+
+    wet = rows.where("is_wet = 1").select("series", "driver", "year", "round").distinct().groupBy(
+        "series", "driver").agg(F.count(F.lit(1)).alias("_wet_sessions"))
+    return (
+        order("Dry", "dry_position").join(order("Wet", "wet_position"), ["series", "driver"])
+        .join(wet, ["series", "driver"], "left")
+        .select("series", "driver", "dry_position", "wet_position",
+                (F.col("dry_position") - F.col("wet_position")).alias("places_gained_wet"),
+                F.coalesce("_wet_sessions", F.lit(0)).cast("long").alias("wet_sessions")))

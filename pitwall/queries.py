@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators import entries, explain, features, forecast, laps, models, profiles, standings
-from pitwall.plans import ingest_job, modeling, reports, retrain, serving
+from pitwall.plans import backtest, ingest_job, modeling, reports, retrain, serving
 from pitwall.plans import standings_overview as overview
 from pitwall.session import data_key, job_dir
 from pitwall.sources import feed, store
@@ -496,3 +496,49 @@ def stream_refresh_seasons(spark: SparkSession, base_dir: str) -> DataFrame:
                                          _job_dir(spark, base_dir, "stream_store"))
     job.start(feed_stream.payload_stream(spark, folder, pattern)).awaitTermination()
     return job.current_store()
+
+
+def stint_pace(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pace and tyre degradation per session, driver and stint."""
+    return laps.stint_pace(Tables(spark, base_dir).laps)
+
+
+def lap_time_delta(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running gap of each driver's best lap to the session's quickest, every 100 metres."""
+    t = Tables(spark, base_dir)
+    return laps.lap_time_delta(t.laps, t.telemetry)
+
+
+def result_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored race results that the feed has since corrected."""
+    t = Tables(spark, base_dir)
+    return store.result_corrections(t.race_results, t.feed_payloads)
+
+
+def constructor_title_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Constructors' title odds per standings snapshot, from the drivers' simulated seasons."""
+    t = Tables(spark, base_dir)
+    return forecast.constructor_title_forecast(
+        feed.ingest_constructor_standings(t.feed_payloads), t.driver_standings, t.race_calendar)
+
+
+def podium_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Podium model trained on past seasons against the grid, race by race of the current one."""
+    t = Tables(spark, base_dir)
+    return backtest.podium_backtest(t.race_results, t.circuits)
+
+
+def qualifying_weather_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every series' next qualifying order for a dry and for a wet session."""
+    t = Tables(spark, base_dir)
+    return reports.qualifying_weather_forecast(
+        t.qualifying_results, t.qualifying_weather, t.roster, t.race_calendar, t.circuits,
+        serving.model_registry(spark, base_dir, "qualifying-weather"))
+
+
+def post_race_update(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refresh results, retrain the podium model and score the next race with the model in force."""
+    t = Tables(spark, base_dir)
+    return retrain.post_race_update(
+        spark, _job_dir(spark, base_dir, "results_store"), t.feed_payloads, t.roster, t.driver_standings,
+        t.race_calendar, t.circuits, serving.model_registry(spark, base_dir, "podium"), t.race_results)

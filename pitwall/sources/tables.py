@@ -32,6 +32,7 @@ SCHEMAS: dict[str, str] = {
         "series int, year int, round int, gp_name string, circuit string, position int, "
         "driver string, constructor string, q1 string, q2 string, q3 string"
     ),
+    "qualifying_weather": "record_id bigint, series int, year int, round int, weather string",
     "driver_standings": (
         "series int, year int, round int, position int, driver string, full_name string, "
         "constructor string, points double, wins int"

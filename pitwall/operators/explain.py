@@ -1,8 +1,7 @@
 """Per-feature attributions of the podium model's score.
 
 ``explain_predictions`` computes exact tree Shapley values (the path-dependent
-TreeSHAP algorithm of Lundberg, Erion and Lee, arXiv:1802.03888) for every
-scored row, on the model's log-odds scale. For an MLlib boosted-tree
+ones of Lundberg, Erion and Lee, arXiv:1802.03888) for every scored row, on the model's log-odds scale. For an MLlib boosted-tree
 classifier the margin is the weighted sum of the trees and the log-odds are
 twice the margin, so a row's attributions are twice the weighted sum of the
 per-tree values, and they add up, with the expected log-odds, to the row's
@@ -11,8 +10,7 @@ log-odds.
 The tree table (split feature, threshold, children, weighted cover and leaf
 value per node) is read from the saved model, collected once and broadcast:
 its size is bounded by trees x 2^depth nodes and does not grow with the
-data. Rows are explained in Arrow batches with ``mapInPandas``, so the work
-spreads over the scored rows' partitions.
+data. Rows are explained a batch at a time, leaf by leaf, with ``mapInPandas``.
 
 ``explain_proxy`` is the cheap alternative: importance times probability,
 signed by the predicted class. ``top_factors`` and ``helped_hurt`` turn any
@@ -23,6 +21,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from dataclasses import dataclass
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -82,77 +82,62 @@ def tree_table(spark: SparkSession, model: PipelineModel) -> dict:
     return table
 
 
-# ------------------------------------------------------------ TreeSHAP
-
-def _extend(path, zero, one, feature):
-    """Grow the path by one split, updating the permutation weights."""
-    depth = len(path)
-    path = [list(p) for p in path] + [[feature, zero, one, 1.0 if depth == 0 else 0.0]]
-    for i in range(depth - 1, -1, -1):
-        path[i + 1][3] += one * path[i][3] * (i + 1) / (depth + 1)
-        path[i][3] = zero * path[i][3] * (depth - i) / (depth + 1)
-    return path
-
-
-def _unwind(path, index):
-    """Remove element ``index`` from the path, undoing its weight update."""
-    depth = len(path) - 1
-    one, zero = path[index][2], path[index][1]
-    out = [list(p) for p in path[:-1]]
-    carry = path[depth][3]
-    for i in range(depth - 1, -1, -1):
-        if one != 0:
-            keep = out[i][3]
-            out[i][3] = carry * (depth + 1) / ((i + 1) * one)
-            carry = keep - out[i][3] * zero * (depth - i) / (depth + 1)
-        else:
-            out[i][3] = out[i][3] * (depth + 1) / (zero * (depth - i))
-    for i in range(index, depth):
-        out[i][0], out[i][1], out[i][2] = path[i + 1][0], path[i + 1][1], path[i + 1][2]
-    return out
-
-
-def _unwound_sum(path, index):
-    """Total permutation weight of the path with element ``index`` left out."""
-    depth = len(path) - 1
-    one, zero = path[index][2], path[index][1]
-    carry = path[depth][3]
-    total = 0.0
-    for i in range(depth - 1, -1, -1):
-        if one != 0:
-            part = carry * (depth + 1) / ((i + 1) * one)
-            total += part
-            carry = path[i][3] - part * zero * (depth - i) / (depth + 1)
-        else:
-            total += (path[i][3] / zero) / ((depth - i) / (depth + 1))
-    return total
-
-
-def tree_shap(x: np.ndarray, tree: dict, phi: np.ndarray, weight: float = 1.0) -> None:
-    """Add ``weight`` times the exact Shapley values of one tree at ``x`` into ``phi``."""
-    feature, threshold = tree["feature"], tree["threshold"]
-    left, right, value, cover = tree["left"], tree["right"], tree["value"], tree["cover"]
-
-    def recurse(node, path, zero, one, feat):
-        path = _extend(path, zero, one, feat)
-        if left[node] < 0:
-            for i in range(1, len(path)):
-                w = _unwound_sum(path, i)
-                phi[path[i][0]] += weight * w * (path[i][2] - path[i][1]) * value[node]
-            return
-        f = feature[node]
-        hot, cold = (left[node], right[node]) if x[f] <= threshold[node] else (right[node], left[node])
-        in_zero, in_one = 1.0, 1.0
-        for k in range(1, len(path)):
-            if path[k][0] == f:
-                in_zero, in_one = path[k][1], path[k][2]
-                path = _unwind(path, k)
-                break
-        c = cover[node]
-        recurse(hot, path, in_zero * cover[hot] / c, in_one, f)
-        recurse(cold, path, in_zero * cover[cold] / c, 0.0, f)
-
-    recurse(0, [], 1.0, 1.0, -1)
+# ------------------------------------------------------------ Shapley values
+
+@dataclass(frozen=True)
+class Leaves:
+    """The leaves of a tree; the last axis of the 2-d arrays runs over the features on a leaf's path.
+
+    A row agrees with a path in a feature when its value is above ``low`` and
+    not above ``high``. ``share`` is the share of training rows that did, among
+    those that met the splits on the feature. Short paths are filled up with
+    features that every row agrees with.
+    """
+    feature: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    share: np.ndarray
+    value: np.ndarray
+
+
+def tree_leaves(tree: dict) -> Leaves:
+    paths, stack = [], [(0, {})]
+    while stack:
+        node, path = stack.pop()
+        if tree["left"][node] < 0:
+            paths.append((path, tree["value"][node]))
+            continue
+        f, t = int(tree["feature"][node]), tree["threshold"][node]
+        low, high, share = path.get(f, (-np.inf, np.inf, 1.0))
+        for child, bounds in ((tree["left"][node], (low, min(high, t))), (tree["right"][node], (max(low, t), high))):
+            stack.append((child, path | {f: (*bounds, share * tree["cover"][child] / tree["cover"][node])}))
+    longest = max(1, *(len(path) for path, _ in paths))
+    filled = [[(f, *path[f]) for f in path] + [(0, -np.inf, np.inf, 1.0)] * (longest - len(path)) for path, _ in paths]
+    table = np.array(filled, dtype=float)
+    return Leaves(table[:, :, 0].astype(int), table[:, :, 1], table[:, :, 2], table[:, :, 3], np.array([v for _, v in paths]))
+
+
+def leaf_shap(x: np.ndarray, leaves: Leaves) -> np.ndarray:
+    """Exact Shapley values of one tree for all rows of ``x`` at once.
+
+    A leaf is a game of its own: a set of known features contributes the leaf's
+    value if the row agrees in all of them, times the shares of the others. Sets
+    of equal size weigh the same, so they are summed as the coefficients of a
+    product over the other features.
+    """
+    at = x[:, leaves.feature]
+    agrees = (~(at <= leaves.low) & ((at <= leaves.high) | np.isinf(leaves.high))).astype(float)
+    n_path = leaves.feature.shape[1]
+    phi = np.zeros_like(x)
+    for j in range(n_path):
+        by_size = [np.ones(agrees.shape[:2])]
+        for k in (k for k in range(n_path) if k != j):
+            without, known = [c * leaves.share[:, k] for c in by_size], [c * agrees[:, :, k] for c in by_size]
+            by_size = [a + b for a, b in zip([*without, 0.0], [0.0, *known])]
+        mean = sum(c / (n_path * comb(n_path - 1, size)) for size, c in enumerate(by_size))
+        gain = leaves.value * (agrees[:, :, j] - leaves.share[:, j]) * mean
+        phi += gain @ (leaves.feature[:, j, None] == np.arange(x.shape[1]))
+    return phi
 
 
 def tree_expected_value(tree: dict) -> float:
@@ -161,26 +146,6 @@ def tree_expected_value(tree: dict) -> float:
     return float((tree["value"][leaves] * tree["cover"][leaves]).sum() / tree["cover"][0])
 
 
-def tree_predict(x: np.ndarray, tree: dict) -> float:
-    node = 0
-    while tree["left"][node] >= 0:
-        node = tree["left"][node] if x[tree["feature"][node]] <= tree["threshold"][node] else tree["right"][node]
-    return float(tree["value"][node])
-
-
-def explain_row(x: np.ndarray, table: dict, n_features: int) -> tuple[np.ndarray, float, float]:
-    """(attributions, expected log-odds, log-odds) of one feature row."""
-    phi = np.zeros(n_features)
-    expected = 0.0
-    margin = 0.0
-    for tree, w in zip(table["trees"], table["weights"]):
-        tree_shap(x, tree, phi, w)
-        expected += w * tree_expected_value(tree)
-        margin += w * tree_predict(x, tree)
-    s = table["scale"]
-    return phi * s, expected * s, margin * s
-
-
 # ------------------------------------------------------------ operators
 
 def explain_predictions_long(spark: SparkSession, model: PipelineModel, rows: DataFrame,
@@ -189,19 +154,17 @@ def explain_predictions_long(spark: SparkSession, model: PipelineModel, rows: Da
     table = spark.sparkContext.broadcast(tree_table(spark, model))
     data = fill_features(rows, features).select(
         "series", "driver", *[F.col(c).cast("double").alias(c) for c in features])
-    # Few rows, each costly (every tree of the model): spread them over every core.
-    data = data.repartition(2 * spark.sparkContext.defaultParallelism, "series", "driver")
 
     def explain(batches):
         t = table.value
+        trees = [(w * t["scale"], tree_leaves(tree)) for w, tree in zip(t["weights"], t["trees"])]
         for pdf in batches:
-            out = []
-            for rec in pdf.itertuples(index=False):
-                x = np.array([getattr(rec, c) for c in features], dtype=float)
-                phi, _, _ = explain_row(x, t, len(features))
-                for name, v in zip(features, phi):
-                    out.append((rec.series, rec.driver, name, float(np.rint(v * 1e4) / 1e4), float(v)))
-            yield pd.DataFrame(out, columns=["series", "driver", "feature", "shap_value", "raw_value"])
+            x = pdf[features].to_numpy(dtype=float)
+            values = sum(w * leaf_shap(x, leaves) for w, leaves in trees).ravel()
+            each = pdf.index.repeat(len(features))
+            yield pd.DataFrame({
+                "series": pdf["series"][each].to_numpy(), "driver": pdf["driver"][each].to_numpy(),
+                "feature": features * len(pdf), "shap_value": np.rint(values * 1e4) / 1e4, "raw_value": values})
 
     ship_package(spark)
     return data.mapInPandas(explain, LONG_SCHEMA)

@@ -59,11 +59,10 @@ def brute_force_shapley(tree, x, m):
 def test_tree_shap_equals_brute_force(x):
     tree = small_tree()
     x = np.array(x)
-    phi = np.zeros(3)
-    explain.tree_shap(x, tree, phi)
+    phi = explain.leaf_shap(np.stack([x, 1 - x]), explain.tree_leaves(tree))[0]
     assert np.allclose(phi, brute_force_shapley(tree, x, 3), atol=1e-12)
     total = explain.tree_expected_value(tree) + phi.sum()
-    assert math.isclose(total, explain.tree_predict(x, tree), abs_tol=1e-12)
+    assert math.isclose(total, conditional_expectation(tree, x, {0, 1, 2}), abs_tol=1e-12)
 
 
 def test_attributions_add_up_to_model_log_odds(spark):
@@ -78,6 +77,7 @@ def test_attributions_add_up_to_model_log_odds(spark):
     table = explain.tree_table(spark, model)
     scored = model.transform(df.limit(20)).select("a", "b", "c", "rawPrediction").collect()
     for r in scored:
-        phi, expected, log_odds = explain.explain_row(np.array([r.a, r.b, r.c]), table, 3)
-        assert math.isclose(log_odds, 2 * r.rawPrediction[1], abs_tol=1e-9)
-        assert math.isclose(expected + phi.sum(), log_odds, abs_tol=1e-6)
+        x = np.array([[r.a, r.b, r.c]])
+        parts = [w * (explain.tree_expected_value(t) + explain.leaf_shap(x, explain.tree_leaves(t)).sum())
+                 for w, t in zip(table["weights"], table["trees"])]
+        assert math.isclose(2 * sum(parts), 2 * r.rawPrediction[1], abs_tol=1e-6)

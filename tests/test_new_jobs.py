@@ -7,7 +7,6 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall import queries
 from pitwall.operators import features, forecast, laps, models
 from pitwall.plans import backtest, reports
 from pitwall.sources import store

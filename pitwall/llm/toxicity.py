@@ -206,7 +206,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = MA
     cells = np.zeros(size, np.float32)
     cells[table["cell"].to_numpy()] = table["difference"].to_numpy()
     model = ToxicityModel(spark, cells)
-    curve = texts.filter("curve").select(model.difference(F.col("text")).alias("x"), "toxic").toArrow()  # two numbers per row, max_labelled / CURVE_SHARE at most
+    # Two numbers for each of max_labelled / CURVE_SHARE rows at most.
+    curve = texts.filter("curve").select(model.difference(F.col("text")).alias("x"), "toxic").toArrow()
     y = curve["toxic"].to_numpy().astype(float)
     model.slope, model.middle = fit_logistic(curve["x"].to_numpy(), y) if 0 < y.sum() < len(y) else NOTHING_TOXIC
     return model

@@ -123,12 +123,13 @@ def judge_urls(pages: DataFrame, bad_urls: DataFrame, rules: Sequence[Rule]) ->
     judged = split.withColumn("listed", listed_rule(F.col("host"), F.col("path"), rules))
     mined = mine_rules(bad_urls.select(host.alias("host"), path.alias("path"), "bad").select(
         url_tokens(F.col("host"), F.col("path")).alias("tokens"), "bad"))
-    # Urls that differ only in what the tokens leave out are matched once.
-    tokens = judged.filter("listed IS NULL").select(url_tokens(F.col("host"), F.col("path")).alias("tokens")).distinct()
+    # Urls that differ only in what the tokens leave out are matched once. Urls
+    # with a listed rule stay out of the join, where they would share one key.
+    rest = judged.filter("listed IS NULL").withColumn("tokens", url_tokens(F.col("host"), F.col("path")))
+    tokens = rest.select("tokens").distinct()
     blocked = matching_rules(tokens.select(F.col("tokens").alias("id"), "tokens"), mined).select(F.col("id").alias("bad_tokens"))
-    return (
-        judged.withColumn("tokens", F.when(F.col("listed").isNull(), url_tokens(F.col("host"), F.col("path"))))
-        .join(blocked, F.col("tokens") == F.col("bad_tokens"), "left")
-        .select("page_id", "host", "path", F.col("listed.name").alias("rule"),
-                F.coalesce("listed.verdict", F.when(F.col("bad_tokens").isNotNull(), "block").otherwise("allow")).alias("verdict"))
-    )
+    by_rule = judged.filter("listed IS NOT NULL").select("page_id", "host", "path", "listed.name", "listed.verdict")
+    by_method = rest.join(blocked, F.col("tokens") == F.col("bad_tokens"), "left").select(
+        "page_id", "host", "path", F.lit(None).cast("string").alias("name"),
+        F.when(F.col("bad_tokens").isNotNull(), "block").otherwise("allow").alias("verdict"))
+    return by_rule.unionByName(by_method).withColumnRenamed("name", "rule")

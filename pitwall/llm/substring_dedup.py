@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from pitwall.session import ship_package
 WINDOW = 13
 RUN = 6
 #: Counters of the sketch; the part that travels to the tasks is one bit each.
-SKETCH_BITS = 29
+SKETCH_BITS = 30
 #: The sketch is merged in so many slices.
 SLICES = 256
 
@@ -60,8 +61,9 @@ def signatures(words: list[bytes], window: int = WINDOW, run: int = RUN) -> np.n
 def shared_signatures(documents: DataFrame, sketch_bits: int = SKETCH_BITS, window: int = WINDOW) -> Broadcast:
     """A bit per counter: set where the merged sketch counts two documents or more.
 
-    Counters stop at two. The bits take 2^(sketch_bits - 3) bytes, however large
-    the corpus is; beyond about 2^sketch_bits signatures they rule out fewer
+    Counters stop at two. The bits travel compressed and take at most
+    2^(sketch_bits - 3) bytes, however large the corpus is; beyond about
+    2^sketch_bits signatures they rule out fewer
     windows, and the second pass groups more.
     """
     width = (1 << sketch_bits) // SLICES
@@ -86,17 +88,25 @@ def shared_signatures(documents: DataFrame, sketch_bits: int = SKETCH_BITS, wind
                 at = packed >> 1
                 counter[at] = np.minimum(counter[at] + 1 + (packed & 1), 2)
         for part, counter in counters.items():
-            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(counter > 1, bitorder="little").tobytes()], pa.binary())], ["slice", "cells"])
+            bits = zlib.compress(np.packbits(counter > 1, bitorder="little"), 1)
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([bits], pa.binary())], ["slice", "cells"])
 
     merged = (
         documents.select(F.col("text").cast("binary").alias("text")).filter("text IS NOT NULL")
         .mapInArrow(count, "slice int, cells binary")
         .repartition(SLICES // 4, "slice").mapInArrow(merge, "slice int, cells binary")
     )
-    bits = np.zeros((SLICES, width // 8), np.uint8)
-    for row in merged.toLocalIterator():
-        bits[row["slice"]] = np.frombuffer(row["cells"], np.uint8)
-    return documents.sparkSession.sparkContext.broadcast(bits.ravel())
+    slices = {row["slice"]: bytes(row["cells"]) for row in merged.toLocalIterator()}
+    return documents.sparkSession.sparkContext.broadcast(slices)
+
+
+@lru_cache(maxsize=1)
+def _unpacked(shared: Broadcast, sketch_bits: int) -> np.ndarray:
+    """The bits of all slices, once per Python worker."""
+    bits = np.zeros((SLICES, (1 << sketch_bits) // SLICES // 8), np.uint8)
+    for part, packed in shared.value.items():
+        bits[part] = np.frombuffer(zlib.decompress(packed), np.uint8)
+    return bits.ravel()
 
 
 def shared_windows(documents: DataFrame, shared: Broadcast, sketch_bits: int = SKETCH_BITS, window: int = WINDOW) -> DataFrame:
@@ -104,7 +114,7 @@ def shared_windows(documents: DataFrame, shared: Broadcast, sketch_bits: int = S
 
     @F.arrow_udf("array<struct<start:int,digest:bigint>>")
     def candidates(texts: pa.Array) -> pa.Array:
-        bits, starts, digests, offsets = shared.value, [], [], [0]
+        bits, starts, digests, offsets = _unpacked(shared, sketch_bits), [], [], [0]
         for text in texts.to_pylist():
             words = text.split() if text else []
             cells = signatures(words, window) >> np.uint64(64 - sketch_bits)
@@ -132,10 +142,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, sketch_bits: int
     ship_package(documents.sparkSession)
     shared = shared_signatures(documents, sketch_bits, window)
     windows = shared_windows(documents, shared, sketch_bits, window)
-    first = (
-        windows.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-        .filter("first_id < last_id").select(F.col("digest").alias("of"), "first_id")
-    )
+    first = windows.groupBy(F.col("digest").alias("of")).agg(F.min("doc_id").alias("first_id"))
     repeats = (
         windows.join(first, (F.col("digest") == F.col("of")) & (F.col("doc_id") > F.col("first_id")))
         .groupBy(F.col("doc_id").alias("repeats_of")).agg(F.collect_set("start").alias("starts"))  # at most the document's words

@@ -16,11 +16,13 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Share of labelled urls that a mined combination must cover.
-MIN_SUPPORT = 0.002
+#: Bad urls that a mined combination must cover, however many urls are labelled.
+MIN_BAD_URLS = 5
 #: Share of bad urls among those that a mined combination covers.
 MIN_CONFIDENCE = 0.6
 BAD = "label=bad"
+#: First labels of a host that name a view of a site rather than a site.
+SITE_PREFIXES = ("www", "m", "blog")
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -55,15 +57,19 @@ def listed_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 
 def url_tokens(host: Column, path: Column) -> Column:
-    """The distinct tokens of a url, at most eight, so that combinations stay few.
+    """The distinct tokens of a url, at most nine, so that combinations stay few.
 
-    Domain, top-level domain, the name before the domain, its first two words,
-    the first directory, the file extension and the number of directories.
+    Domain, top-level domain, the host without a prefix such as ``www.``, the
+    name before the domain, its first and last word, the first directory, the
+    file extension and the number of directories.
     """
     name = F.regexp_extract(host, r"^(.*?)\.?[^.]*\.[^.]*$", 1)
     label = F.regexp_extract(name, r"([^.]*)$", 1)
+    domain = F.regexp_extract(host, r"([^.]*\.[^.]*)$", 1)
+    site = F.regexp_extract(host, rf"^(?:(?:{'|'.join(SITE_PREFIXES)})\.)*(.+\..+)$", 1)
     parts = {
-        "domain": F.regexp_extract(host, r"([^.]*\.[^.]*)$", 1),
+        "domain": domain,
+        "site": F.when(site != domain, site),
         "tld": F.regexp_extract(host, r"\.([^.]*)$", 1),
         "name": name,
         "word": F.regexp_extract(label, r"^([^-]*)-", 1),
@@ -76,20 +82,23 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(tokens, lambda t: t.isNotNull()))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_bad_urls: int = MIN_BAD_URLS, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """``tokens``, ``confidence`` and ``support`` of combinations that mark bad urls.
 
     ``labelled`` has tokens and ``bad`` per url; urls with a null label are left
-    out. A combination is dropped when a smaller one inside it is as sure.
+    out. Each combination covers at least ``min_bad_urls`` bad urls; it is
+    dropped when a smaller one inside it is as sure.
     """
     baskets = labelled.filter("bad IS NOT NULL AND size(tokens) > 0").select(
         F.when(F.col("bad"), F.concat("tokens", F.array(F.lit(BAD)))).otherwise(F.col("tokens")).alias("items"))
+    # Half a url less than asked for, so that rounding never asks for one more.
+    least = (min_bad_urls - 0.5) / max(1, baskets.count())
     rules = (
-        FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets).associationRules
-        .filter(F.array_contains("consequent", BAD))
+        FPGrowth(itemsCol="items", minSupport=min(1.0, least), minConfidence=min_confidence).fit(baskets).associationRules
+        .filter(F.array_contains("consequent", BAD) & (F.col("support") >= least))
         .select(F.array_sort("antecedent").alias("tokens"), "confidence", "support")
     )
-    # A rule's subsets are its rivals; a rule has at most eight tokens.
+    # A rule's subsets are its rivals; a rule has at most nine tokens.
     rivals = rules.select("tokens", "confidence", F.explode("tokens").alias("left_out")).select(
         "tokens", "confidence", F.array_remove("tokens", F.col("left_out")).alias("part"))
     sure = rules.select(F.col("tokens").alias("part"), F.col("confidence").alias("part_confidence"))

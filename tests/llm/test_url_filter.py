@@ -43,3 +43,22 @@ def test_without_labels_or_pages(spark, labelled):
     assert judged(spark, labelled.limit(0), ["http://win-1.example.com/en/1", None])[0][3] == "allow"
     pages = spark.createDataFrame([], "page_id long, url string")
     assert judge_urls(pages, labelled, RULES).count() == 0
+
+
+def test_as_many_bad_urls_make_a_rule_in_a_small_and_a_large_table(spark):
+    bad = [f"http://pills.example.com/{i}" for i in range(5)] + [f"http://slots.example.com/{i}" for i in range(4)]
+    for n_good in (20, 6000):
+        rows = [(url, True) for url in bad] + [(f"http://site{i % 500}.example.com/{i}", False) for i in range(n_good)]
+        labelled = spark.createDataFrame(rows, "url string, bad boolean")
+        found = judged(spark, labelled, ["http://pills.example.com/x", "http://slots.example.com/x", "http://site1.example.com/x"])
+        assert [found[i][3] for i in range(3)] == ["block", "allow", "allow"]
+    few = spark.createDataFrame([(url, True) for url in bad[:3]], "url string, bad boolean")
+    assert judged(spark, few, bad[:1])[0][3] == "allow"
+
+
+def test_prefixes_of_one_site_count_together(spark):
+    rows = [(f"http://{prefix}pills.example.com/{i}", True) for prefix in ("www.", "m.", "blog.", "") for i in range(2)]
+    rows += [(f"http://{prefix}site{i}.example.com/{i}", False) for prefix in ("www.", "m.", "blog.", "") for i in range(40)]
+    labelled = spark.createDataFrame(rows, "url string, bad boolean")
+    found = judged(spark, labelled, ["http://m.pills.example.com/x", "http://pills.example.com/x", "http://m.site1.example.com/x"])
+    assert [found[i][3] for i in range(3)] == ["block", "block", "allow"]

@@ -41,7 +41,14 @@ sponsored subscribe tags toolbar widget
 """.split())
 CONTENT_ELEMENTS = {"article", "main"}
 CONTENT_NAMES = {"article", "content", "entry", "main", "post", "story", "text"}
+#: Words that may stand beside a boilerplate word in one name: ``site-footer`` is boilerplate, ``has-sidebar`` is not.
+BESIDE_NAMES = BOILERPLATE_NAMES | CONTENT_NAMES | set("""
+area articles bar block body bottom box button buttons center column container div global group header icons info inner item items left link
+links list outer page panel policy posts primary right secondary section site slot stories thread top unit widgets wrap wrapper
+""".split())
 AROUND_BOILERPLATE, AROUND_CONTENT, NAMED_CONTENT = -900, 300, 100
+#: The same for a boilerplate element that holds most of the text, where the blocks themselves have to decide.
+AROUND_MOST_TEXT = -40
 #: Evidence from the block itself: per word up to a limit, and for a text that is all links.
 NO_WORDS, PER_WORD, MOST_WORDS, ALL_LINKS = -120, 10, 40, -400
 #: Cost of different labels for blocks that follow each other, and for those under one parent.
@@ -52,8 +59,12 @@ NEIGHBOURS, SIBLINGS = 40, 60
 class Element:
     tag: str
     number: int
-    evidence: int
+    parent: int
     in_article: bool
+    evidence: int = 0  # from this element alone
+    if_most_text: int = 0  # the same if it holds most of the text
+    is_main: bool = False  # in an article, with no boilerplate element between
+    is_free: bool = True  # in no boilerplate element
 
 
 @dataclass(slots=True)
@@ -64,30 +75,56 @@ class Block:
 
 
 def _opened(tag: str, attributes: str, parent: Element, number: int) -> Element:
-    evidence, in_article = parent.evidence, parent.in_article or tag in CONTENT_ELEMENTS
-    names, hidden = set(), False
+    element = Element(tag, number, parent.number, parent.in_article or tag in CONTENT_ELEMENTS, is_main=parent.is_main, is_free=parent.is_free)
+    names, hidden = [], False
     if attributes and tag not in ("body", "html"):
         for kind, *values, bare in ATTRIBUTE.findall(attributes):
             value = "".join(values)
             hidden |= bool(bare) or kind.lower() == "style" and "display:none" in value.replace(" ", "").lower()
             if kind.lower() != "style":
-                names.update(n.lower() for n in NAME.findall(value))
-    page_header = not in_article and (tag == "header" or "header" in names)
-    if tag in BOILERPLATE_ELEMENTS or hidden or page_header or names & BOILERPLATE_NAMES:
-        evidence += AROUND_BOILERPLATE
-    elif tag in CONTENT_ELEMENTS:
-        evidence += AROUND_CONTENT
-    elif names & CONTENT_NAMES:
-        evidence += NAMED_CONTENT
-    return Element(tag, number, evidence, in_article)
+                names += [{n.lower() for n in NAME.findall(name)} for name in value.split()]
+    whole = set().union(*[name for name in names if name <= BESIDE_NAMES])
+    page_header = not element.in_article and (tag == "header" or "header" in whole)
+    around = AROUND_CONTENT if tag in CONTENT_ELEMENTS else NAMED_CONTENT if any(name & CONTENT_NAMES for name in names) else 0
+    if tag in BOILERPLATE_ELEMENTS or hidden or page_header or whole & BOILERPLATE_NAMES:
+        element.evidence = AROUND_BOILERPLATE
+        element.if_most_text = AROUND_BOILERPLATE if hidden else AROUND_MOST_TEXT + around
+        element.is_main = element.is_free = False
+    else:
+        element.evidence = element.if_most_text = around
+        element.is_main |= tag in CONTENT_ELEMENTS
+    return element
+
+
+def _evidence_around(elements: list[Element], plain: list[int]) -> list[int]:
+    """Evidence for the blocks of each element from it and all elements around it.
+
+    ``plain`` has the characters outside links that each element holds itself.
+    An element holds most of the text if it has over half of the articles'
+    text, or of all text where the articles are shorter than the text that
+    stands in neither an article nor boilerplate.
+    """
+    main = sum(n for e, n in zip(elements, plain) if e.is_main)
+    by_article = main > 0 and main >= sum(n for e, n in zip(elements, plain) if e.is_free and not e.is_main)
+    held = [n if e.is_main or not by_article else 0 for e, n in zip(elements, plain)]
+    half = sum(held) / 2
+    for element in reversed(elements[1:]):
+        held[element.parent] += held[element.number]
+    around = [0]
+    for element in elements[1:]:
+        around.append(around[element.parent] + (element.if_most_text if held[element.number] > half else element.evidence))
+    return around
 
 
 def page_blocks(page: str) -> list[Block]:
     """Blocks of text in page order, each with the evidence for being content."""
-    stack = [Element("", 0, 0, False)]
+    elements = [Element("", 0, 0, False)]
+    stack = elements[:]
+    plain = [0]
     blocks: list[Block] = []
+    holders: list[int] = []
     pieces: list[str] = []
-    linked = at = number = 0
+    linked = at = 0
 
     def add(text: str) -> None:
         nonlocal linked
@@ -104,7 +141,9 @@ def page_blocks(page: str) -> list[Block]:
             if text:
                 around = [e.number for e in stack if e.tag not in INLINE]
                 own = NO_WORDS + PER_WORD * min(text.count(" ") + 1, MOST_WORDS) + ALL_LINKS * linked // len(text)
-                blocks.append(Block(text, around[-2] if len(around) > 1 else 0, stack[-1].evidence + own))
+                blocks.append(Block(text, around[-2] if len(around) > 1 else 0, own))
+                holders.append(stack[-1].number)
+                plain[stack[-1].number] += max(0, len(text) - linked)
             pieces.clear()
         linked = 0
 
@@ -130,10 +169,14 @@ def page_blocks(page: str) -> list[Block]:
         elif tag not in EMPTY:
             if tag not in INLINE:
                 _end_implied(stack, tag)
-            number += 1
-            stack.append(_opened(tag, attributes, stack[-1], number))
+            stack.append(_opened(tag, attributes, stack[-1], len(elements)))
+            elements.append(stack[-1])
+            plain.append(0)
     add(page[at:])
     end_block()
+    around = _evidence_around(elements, plain)
+    for block, holder in zip(blocks, holders):
+        block.evidence += around[holder]
     return blocks
 
 

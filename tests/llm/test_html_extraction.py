@@ -28,6 +28,18 @@ def test_page_without_article_element_keeps_its_prose():
     assert main_text(page) == f"{prose}\nShort.\n{prose}"
 
 
+def test_names_of_a_wrapper_do_not_cost_the_article():
+    prose = " ".join(["words"] * 50)
+    around = "<nav><a href=a>Home</a></nav>{}<div class='site-footer'>All rights reserved by the owner of this site.</div>"
+    comments = f"<section class='comments'><article class='comment-body'><p>{prose} {prose} {prose}</p></article></section>"
+    for wrapper in ("<div class='content has-sidebar'>{}</div>", "<article class='post tag-social'>{}</article>", "<div class='sidebar'>{}</div>",
+                    "<form id='form'><div class='widget'>{}</div></form>", "<div class='content-sidebar'><article>{}</article></div>"):
+        assert main_text(around.format(wrapper.format(f"<p>{prose}</p><p>Short.</p><p>{prose}</p>"))) == f"{prose}\nShort.\n{prose}"
+    assert main_text(around.format(f"<div class='widget'><article><p>{prose}</p></article>{comments}</div>")) == prose
+    assert main_text(around.format(f"<article><p>{prose}</p>{comments}</article>")) == prose
+    assert main_text(around.format(f"<p>{prose}</p><div class='related'><article>Another story.</article></div>")) == prose
+
+
 def test_odd_pages():
     for page in (None, "", "<", "<p", "</p></p>", "<script>x", "<!-- x", "&#0;&bogus;", "<a 'b>c", "<p>" * 5000):
         assert isinstance(main_text(page), str)

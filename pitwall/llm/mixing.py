@@ -115,9 +115,13 @@ def copies(key: Column, epochs: Column, cut: Column) -> Column:
 
 
 def prose_share(text: Column) -> Column:
-    """Quality weight of a document: the squared share of small letters and blanks in its text."""
+    """Quality weight of a document: the squared share of letters and blanks, less capitals, in its text.
+
+    Letters of scripts without case and the marks that belong to letters count
+    like small ones, so that clean prose weighs alike in all languages.
+    """
     text = F.coalesce(text, F.lit(""))
-    share = F.regexp_count(text, F.lit(r"[\p{Ll} ]")) / F.greatest(F.char_length(text), F.lit(1))
+    share = F.regexp_count(text, F.lit(r"[\p{Ll}\p{Lo}\p{Lm}\p{M} ]")) / F.greatest(F.char_length(text), F.lit(1))
     return share * share
 
 

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.llm.mixing import mix_documents, mixed_corpus, source_targets
+from pitwall.llm.mixing import mix_documents, mixed_corpus, prose_share, source_targets
 from tests.llm.corpus import documents, odd_texts, sentence
 
 
@@ -53,6 +53,14 @@ def test_corpus_repeats_rows_as_planned(spark):
     assert {r["doc_id"]: r["count"] for r in mixed.groupBy("doc_id").count().collect()} == copies
 
 
+def test_clean_prose_weighs_alike_in_all_scripts(spark):
+    prose = ["The weather was fine and we went to the sea.", "今天天气很好，我们去海边散步。", "今日は天気が良いので海へ行きました。",
+             "كان الطقس جميلا وذهبنا إلى البحر.", "मौसम अच्छा था और हम समुद्र गए।", "วันนี้อากาศดีเราจึงไปทะเล"]
+    share = [r[0] for r in documents(spark, prose).orderBy("doc_id").select(prose_share(F.col("text"))).collect()]
+    assert min(share) > 0.7
+    assert max(r[0] for r in documents(spark, ["BUY NOW 50% OFF!!!", "0123 4567 | 89", None]).select(prose_share(F.col("text"))).collect()) < 0.1
+
+
 def test_odd_rows(spark):
     df = documents(spark, odd_texts() * 2, [None, "a"])
     assert mix_documents(df).count() == df.count()

@@ -24,7 +24,7 @@ N_SHARDS = 16
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that are more likely ordinary than toxic."""
     model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{base_dir}/labels.parquet"))
-    return docs.filter(model.score(F.col("text")) < 0.5)
+    return model.scores(docs).filter("score < 0.5").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ def score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     documents = _table(spark, base_dir, "documents")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
     model = toxicity.fit_toxicity(documents, _table(spark, base_dir, "labels").filter(~held_out))
-    return documents.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), model.score(F.col("text")).alias("score")).withColumn(
+    rows = documents.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
+    return model.scores(rows).select("row.doc_id", "row.held_out", "score").withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
 
 

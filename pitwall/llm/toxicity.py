@@ -12,9 +12,9 @@ two logarithms per word becomes a probability by a logistic curve.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,6 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitwall.llm.tables import written
 from pitwall.llm.text import unsigned_unit
 from pitwall.session import cut_lineage, ship_package
 
@@ -39,11 +40,11 @@ CURVE_SHARE = 4
 ORDINARY_PER_TOXIC = 4.0
 #: Share of toxic words in a toxic text.
 TOXIC_WORDS = 0.02
-#: Sequences are addressed by hash in a table of 2^CELL_BITS differences.
-CELL_BITS = 22
+#: Most frequent sequences whose differences travel to all tasks; texts with others are joined with those.
+COMMON_SEQUENCES = 4_000_000
 #: Words added to a text's length, so that a few odd words don't decide a short text.
 PRIOR_WORDS = 20
-#: Distinct words whose difference a task remembers.
+#: Distinct words whose sequences a task remembers.
 REMEMBERED_WORDS = 500_000
 
 #: Slope and middle of a curve that calls no text toxic.
@@ -117,52 +118,131 @@ def class_differences(counts: DataFrame) -> DataFrame:
         "gram", "n", (F.log("toxic_p") - F.log("ordinary_p")).alias("difference"))
 
 
+def sequence_key(gram: str) -> int:
+    """A 60-bit digest, the same as that of ``sequence_keys``."""
+    return int(hashlib.md5(gram.encode(), usedforsecurity=False).hexdigest()[:15], 16)
+
+
+def sequence_keys(gram: Column) -> Column:
+    return F.conv(F.left(F.md5(gram.cast("binary")), F.lit(15)), 16, 10).cast("long")
+
+
 class WordDifferences(dict):
-    """Log-likelihood of a word in toxic less that in ordinary texts, computed when first asked for."""
+    """Sum of a word's common sequences and the list of its others, looked up when first asked for."""
 
-    def __init__(self, cells: np.ndarray):
+    def __init__(self, keys: np.ndarray, differences: np.ndarray):
         super().__init__()
-        self.cells = cells
+        self.keys, self.differences = keys, differences
 
-    def __missing__(self, word: str) -> float:
+    def __missing__(self, word: str) -> tuple[float, list[str]]:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        mask = len(self.cells) - 1
-        difference = float(sum(self.cells[zlib.crc32(g.encode()) & mask] for g in sequences(word)))
-        value = self[word] = math.log1p(TOXIC_WORDS * math.expm1(min(difference, 50.0)))
+        grams = list(sequences(word))
+        wanted = np.array([sequence_key(g) for g in grams], np.int64)
+        place = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        found = self.keys[place] == wanted
+        others = [] if found.all() else [g for g, f in zip(grams, found) if not f]
+        value = self[word] = float(self.differences[place[found]].sum(dtype=np.float64)), others
         return value
 
 
+def word_evidence(difference: float) -> float:
+    """Log-likelihood of a word in toxic less that in ordinary texts, as few words of a toxic text are toxic."""
+    return math.log1p(TOXIC_WORDS * math.expm1(min(difference, 50.0)))
+
+
 class ToxicityModel:
-    """Differences by hashed sequence, and the logistic curve from them to a probability."""
+    """Differences by sequence, and the logistic curve from them to a probability.
 
-    def __init__(self, spark: SparkSession, cells: np.ndarray, slope: float = 1.0, middle: float = 0.0):
-        self.cells: Broadcast = spark.sparkContext.broadcast(cells)
-        self.slope, self.middle = slope, middle
+    Common sequences travel to all tasks. The others, if there are any, are in
+    the table ``rare`` (gram, difference) and joined with the texts that hold them.
+    """
 
-    def difference(self, text: Column) -> Column:
-        """Toxic less ordinary log-likelihood of a text per word; 0 for a text without words."""
-        cells = self.cells
+    def __init__(self, spark: SparkSession, keys: np.ndarray, differences: np.ndarray, rare: DataFrame | None = None):
+        order = np.argsort(keys)
+        # The last entry is no sequence's, so that the table is never empty.
+        self.common: Broadcast = spark.sparkContext.broadcast((np.append(keys[order], np.int64(1 << 62)), np.append(differences[order], np.float32(0))))
+        self.rare = rare
+        self.slope, self.middle = NOTHING_TOXIC
+
+    def differences(self, documents: DataFrame) -> DataFrame:
+        """``row``, the columns of ``documents``, and ``difference``, toxic less ordinary log-likelihood per word.
+
+        A text without words has 0, and a sequence that the model never saw speaks for neither class.
+        """
+        common = self.common
 
         @F.arrow_udf("double")
         def per_word(texts: pa.Array) -> pa.Array:
-            known, out = _remembered(cells), []
+            known, out = _remembered(common), []
             for value in texts.to_pylist():
-                words = WORD.findall(value.lower()) if value else []
-                out.append(sum(map(known.__getitem__, words)) / (len(words) + PRIOR_WORDS))
+                words = Counter(WORD.findall(value.lower()) if value else [])
+                out.append(sum(n * word_evidence(known[w][0]) for w, n in words.items()) / (words.total() + PRIOR_WORDS))
             return pa.array(out, pa.float64())
 
-        return per_word(text)
-
-    def score(self, text: Column) -> Column:
-        """Probability that a text is toxic, 0 to 1; null and empty texts get that of no evidence."""
-        return 1 / (1 + F.exp(F.lit(-self.slope) * (self.difference(text) - F.lit(self.middle))))
+        rows = documents.select(F.struct("*").alias("row"), "text")
+        if self.rare is None:
+            return rows.select("row", per_word("text").alias("difference"))
+        key = F.md5(F.coalesce("text", F.lit("")).cast("binary"))
+        totals = written(self._with_rare(documents.select(key.alias("key"), "text")))
+        return rows.select("row", key.alias("of")).join(totals, F.col("of") == F.col("key")).select("row", "difference")
+
+    def _with_rare(self, texts: DataFrame) -> DataFrame:
+        """key and difference per distinct key of ``texts`` (key, text), with rare sequences joined in."""
+        common = self.common
+        shape = "struct<known:double,n_words:bigint,open:array<struct<n:bigint,known:double,grams:array<string>>>>"
+        open_words = pa.list_(pa.struct([("n", pa.int64()), ("known", pa.float64()), ("grams", pa.list_(pa.string()))]))
+        sums = pa.struct([("known", pa.float64()), ("n_words", pa.int64()), ("open", open_words)])
+
+        @F.arrow_udf(shape)
+        def split(values: pa.Array) -> pa.Array:
+            known, out = _remembered(common), []
+            for value in values.to_pylist():
+                words = Counter(WORD.findall(value.lower()) if value else [])
+                total, left = 0.0, []
+                for word, n in words.items():
+                    difference, grams = known[word]
+                    if grams:
+                        left.append({"n": n, "known": difference, "grams": grams})
+                    else:
+                        total += n * word_evidence(difference)
+                out.append({"known": total, "n_words": words.total(), "open": left})
+            return pa.array(out, sums)
+
+        split_texts = written(texts.select("key", split("text").alias("sums")).dropDuplicates(["key"]).select("key", "sums.*"))
+        grams = split_texts.select("key", F.posexplode("open").alias("place", "word")).select(
+            "key", "place", "word.n", "word.known", F.explode("word.grams").alias("gram"))
+        words = grams.join(self.rare, "gram", "left").groupBy("key", "place", "n", "known").agg(
+            F.sum(F.coalesce("difference", F.lit(0.0))).alias("rest"))
+        evidence = F.log1p(TOXIC_WORDS * F.expm1(F.least(F.col("known") + F.col("rest"), F.lit(50.0))))
+        opened = words.groupBy("key").agg(F.sum(F.col("n") * evidence).alias("opened"))
+        return split_texts.join(opened, "key", "left").select(
+            "key", ((F.col("known") + F.coalesce("opened", F.lit(0.0))) / (F.col("n_words") + PRIOR_WORDS)).alias("difference"))
+
+    def scores(self, documents: DataFrame) -> DataFrame:
+        """``row``, the columns of ``documents``, and ``score``, the probability that its text is toxic.
+
+        Null and empty texts get the score of no evidence.
+        """
+        score = 1 / (1 + F.exp(F.lit(-self.slope) * (F.col("difference") - F.lit(self.middle))))
+        return self.differences(documents).select("row", score.alias("score"))
 
 
 @lru_cache(maxsize=1)
-def _remembered(cells: Broadcast) -> WordDifferences:
+def _remembered(common: Broadcast) -> WordDifferences:
     """One memory of words per Python worker and model."""
-    return WordDifferences(cells.value)
+    return WordDifferences(*common.value)
+
+
+def common_level(counts: DataFrame, level: Column, most: int) -> int | None:
+    """The lowest ``level`` from which on at most ``most`` rows of ``counts`` lie; null if all do."""
+    total = 0
+    sizes = counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()  # a few hundred rows
+    for row in sizes:
+        total += row["count"]
+        if total > most:
+            return row["level"] + 1
+    return None
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -179,12 +259,14 @@ def fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return (float(slope), float(-weights[1] / slope)) if slope > 0 else NOTHING_TOXIC
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED,
+                 common_sequences: int = COMMON_SEQUENCES) -> ToxicityModel:
     """Learn from all texts of ``documents`` and the marks of ``labels`` (doc_id, toxic 0 or 1).
 
     Shared counts cover every document. Of the labelled rows at most about
     ``max_labelled`` are used, chosen by hash. Rows without a mark or an id
     teach neither class; without examples of both, every text scores near 0.
+    ``common_sequences`` bounds what a task holds in memory, not what is scored.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -196,18 +278,19 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = MA
     used = (F.col("toxic") == 1) | (unsigned_unit(F.xxhash64(F.lit(8), F.col("marked_id"))) < ORDINARY_PER_TOXIC * n_toxic / max(1, n_ordinary))
     texts = documents.select("doc_id", "text").join(F.broadcast(marked), F.col("doc_id") == F.col("marked_id"), "left")
     teaching = texts.select("text", F.when(~F.col("curve") & used, F.col("toxic")).alias("toxic"))
-    differences = class_differences(cut_lineage(count_sequences(teaching)))
-    size = 1 << CELL_BITS
-    table = (
-        differences.groupBy(F.pmod(F.crc32("gram"), F.lit(size)).alias("cell"))
-        .agg((F.sum(F.col("difference") * F.col("n")) / F.sum("n")).cast("float").alias("difference"))  # at most 2^CELL_BITS rows
-        .toArrow()
-    )
-    cells = np.zeros(size, np.float32)
-    cells[table["cell"].to_numpy()] = table["difference"].to_numpy()
-    model = ToxicityModel(spark, cells)
+    counts = cut_lineage(count_sequences(teaching))
+    differences = class_differences(counts)
+    level = F.floor(F.log2("n") * 8)
+    lowest = common_level(counts, level, common_sequences)
+    rare = None
+    if lowest is not None:
+        differences = written(differences)
+        rare = differences.filter(level < lowest).select("gram", "difference")
+        differences = differences.filter(level >= lowest)
+    table = differences.select(sequence_keys(F.col("gram")).alias("key"), F.col("difference").cast("float")).toArrow()  # common_sequences rows at most
+    model = ToxicityModel(spark, table["key"].to_numpy(), table["difference"].to_numpy(), rare)
     # Two numbers for each of max_labelled / CURVE_SHARE rows at most.
-    curve = texts.filter("curve").select(model.difference(F.col("text")).alias("x"), "toxic").toArrow()
+    curve = model.differences(texts.filter("curve").select("text", "toxic")).select(F.col("difference").alias("x"), "row.toxic").toArrow()
     y = curve["toxic"].to_numpy().astype(float)
     model.slope, model.middle = fit_logistic(curve["x"].to_numpy(), y) if 0 < y.sum() < len(y) else NOTHING_TOXIC
     return model

@@ -24,8 +24,8 @@ SOURCE_WEIGHTS = (3, 1, 2)
 #: Words of the mix as a share of all words, and the most epochs of a source.
 MIX_SHARE = 1.5
 MAX_EPOCHS = 2.0
-#: Key ranges whose words are summed before single documents are looked at.
-KEY_RANGES = 4096
+#: Key ranges per factor of e, whose words are summed before single documents are looked at.
+KEY_RANGES = 1000
 
 
 def sampling_key(identity: Sequence[Column], weight: Column, seed: int = 29) -> Column:
@@ -37,6 +37,15 @@ def sampling_key(identity: Sequence[Column], weight: Column, seed: int = 29) ->
     return -F.log(draw) / F.greatest(F.coalesce(weight, F.lit(0.01)), F.lit(0.01))
 
 
+def key_range(key: Column) -> Column:
+    """Number of the range that holds a key, in key order.
+
+    Ranges grow with the key, so that whatever its documents weigh, no range
+    holds more than a small part of a source.
+    """
+    return F.floor(F.log(F.greatest(key, F.lit(1e-18))) * KEY_RANGES)
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, share: float = MIX_SHARE,
                    max_epochs: float = MAX_EPOCHS) -> DataFrame:
     """``target`` words per row of ``sizes`` (source, source_size), one row per source.
@@ -73,7 +82,7 @@ def mixing_plan(sized: DataFrame, **targets) -> DataFrame:
     The document at the cut is in if more than half of it fits the budget. A
     null ``cut`` takes no document beyond the epochs.
     """
-    ranged = sized.withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * KEY_RANGES))
+    ranged = sized.withColumn("range", key_range(F.col("key")))
     sums = ranged.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     sources = source_targets(sums.groupBy("source").agg(F.sum("range_size").alias("source_size")), **targets)
     sources = (

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.llm.mixing import mix_documents, mixed_corpus, prose_share, source_targets
+from pitwall.llm.mixing import key_range, mix_documents, mixed_corpus, prose_share, sampling_key, source_targets
 from tests.llm.corpus import documents, odd_texts, sentence
 
 
@@ -61,6 +61,15 @@ def test_clean_prose_weighs_alike_in_all_scripts(spark):
     assert max(r[0] for r in documents(spark, ["BUY NOW 50% OFF!!!", "0123 4567 | 89", None]).select(prose_share(F.col("text"))).collect()) < 0.1
 
 
+@pytest.mark.parametrize("weight", [0.01, 0.1, 1.0])
+def test_no_key_range_holds_much_of_a_source(spark, weight):
+    keys = spark.range(100_000).select(sampling_key([F.col("id")], F.lit(weight)).alias("key"))
+    sizes = keys.groupBy(key_range(F.col("key")).alias("range")).agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high"))
+    rows = sizes.orderBy("range").collect()
+    assert max(r["n"] for r in rows) < 200
+    assert all(a["high"] < b["low"] for a, b in zip(rows, rows[1:]))
+
+
 def test_odd_rows(spark):
     df = documents(spark, odd_texts() * 2, [None, "a"])
     assert mix_documents(df).count() == df.count()

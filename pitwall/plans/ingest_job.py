@@ -46,7 +46,8 @@ def ingest_feed(payloads: DataFrame, out_dir: str) -> DataFrame:
     quarantine = feed.payload_outcomes(payloads).where(F.col("outcome") == "failed")
     quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     counts = []
-    for table, rows in feed.typed_rows_with_payload(payloads).items():
+    for table in feed.TYPED_TABLES:
+        rows = feed.tagged_rows(payloads, table)
         path = os.path.join(out_dir, table)
         rows.write.mode("overwrite").partitionBy(*feed.PARTITIONS[table]).parquet(path)
         written = spark.read.schema(rows.schema).parquet(path)  # declared: a table without rows has no file to infer from

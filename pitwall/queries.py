@@ -484,7 +484,7 @@ def ingest_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_ingest_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming ingestion of landed payload files into typed tables; the per-payload report."""
     folder, pattern = feed_stream.stream_folder(base_dir)
-    job = feed_stream.FeedIngestStream(spark, _job_dir(spark, base_dir, "stream_ingest_by_season"))
+    job = feed_stream.FeedIngestStream(spark, _job_dir(spark, base_dir, "ingest_stream"))
     job.start(feed_stream.payload_stream(spark, folder, pattern)).awaitTermination()
     return job.report()
 
@@ -493,7 +493,7 @@ def stream_refresh_seasons(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming refresh of the results store from landed results payloads; the store after it."""
     folder, pattern = feed_stream.stream_folder(base_dir)
     job = feed_stream.ResultsStoreStream(spark, Tables(spark, base_dir).race_results,
-                                         _job_dir(spark, base_dir, "stream_store"))
+                                         _job_dir(spark, base_dir, "results_stream"))
     job.start(feed_stream.payload_stream(spark, folder, pattern)).awaitTermination()
     return job.current_store()
 

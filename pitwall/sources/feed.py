@@ -65,14 +65,33 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def parses(body: Column) -> Column:
-    """Whether a body is JSON, of any size and with repeated keys or without."""
-    return (F.json_object_keys(body).isNotNull() | F.json_array_length(body).isNotNull()
-            | F.get_json_object(body, "$").isNotNull())
+    """Whether the whole body is one JSON value, of any size and with repeated keys or without.
 
+    The JSON reader stops behind the first value it finds. So the body is read
+    as the first item of a list whose second and last one is the body's digest,
+    which is only reached if nothing but one value comes before it.
+    """
+    digest = F.md5(body)
+    items = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), digest, F.lit('"]')), "array<string>",
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.coalesce((F.size(items) == 2) & (F.get(items, 1) == digest), F.lit(False))
+
+
+def typed_table() -> Column:
+    """Name of the typed table that a payload's endpoint feeds, or null."""
+    return F.coalesce(*[F.when((F.col("source") == source) & (F.col("endpoint") == endpoint), F.lit(table))
+                        for table, (source, endpoint, _) in TYPED_TABLES.items()])
 
-def usable(payloads: DataFrame, source: str, endpoint: str) -> DataFrame:
-    return payloads.where((F.col("source") == source) & (F.col("endpoint") == endpoint)
-                          & (F.col("http_status") == 200) & parses(F.col("body")))
+
+def usable(payloads: DataFrame, table: str | None = None) -> DataFrame:
+    """Payloads that a typed table can be built from: fetched well, and JSON of the right kind.
+
+    Those of one ``table``, or of any.
+    """
+    feeds = typed_table()
+    wanted = feeds.isNotNull() if table is None else feeds == table
+    listed = (feeds != "current_drivers") | F.json_array_length("body").isNotNull()
+    return payloads.where(wanted & (F.col("http_status") == 200) & parses(F.col("body")) & listed)
 
 
 def latest_per(payloads: DataFrame, grain: list[str]) -> DataFrame:
@@ -88,23 +107,23 @@ def latest_per(payloads: DataFrame, grain: list[str]) -> DataFrame:
     return distinct_payloads(payloads.join(keys, "payload_id", "left_semi"))
 
 
-def chosen(payloads: DataFrame, source: str, endpoint: str, grain: list[str]) -> DataFrame:
-    """The latest usable payload per grain, parsed with the declared schema."""
-    picked = latest_per(usable(payloads, source, endpoint), grain)
-    return picked.withColumn("_j", F.from_json("body", RESULTS_API_SCHEMA).getField("MRData"))
+def chosen(payloads: DataFrame, table: str) -> DataFrame:
+    """The latest usable payload per grain of a typed table."""
+    return latest_per(usable(payloads, table), TYPED_TABLES[table][2])
 
 
-def _races(payloads: DataFrame, endpoint: str) -> DataFrame:
-    rows = chosen(payloads, RESULTS_API, endpoint, ["series", "year"])
-    return rows.select("payload_id", "fetched_at", "series", "year",
-                       F.posexplode("_j.RaceTable.Races").alias("_race_idx", "_race"))
+def _parsed(payloads: DataFrame) -> DataFrame:
+    return payloads.withColumn("_j", F.from_json("body", RESULTS_API_SCHEMA).getField("MRData"))
 
 
-def ingest_schedule(payloads: DataFrame) -> DataFrame:
-    """One typed row per scheduled race of each season's latest usable schedule."""
-    races = _races(payloads, "schedule")
-    return races.select(
-        "series", "year", R.text_to_int("_race.round").alias("round"),
+def _races(payloads: DataFrame) -> DataFrame:
+    return _parsed(payloads).select("payload_id", "series", "year",
+                                    F.posexplode("_j.RaceTable.Races").alias("_race_idx", "_race"))
+
+
+def _schedule_rows(payloads: DataFrame) -> DataFrame:
+    return _races(payloads).select(
+        "payload_id", "series", "year", R.text_to_int("_race.round").alias("round"),
         F.col("_race.raceName").alias("gp_name"),
         F.col("_race.Circuit.circuitName").alias("circuit"),
         F.col("_race.Circuit.Location.country").alias("country"),
@@ -112,9 +131,13 @@ def ingest_schedule(payloads: DataFrame) -> DataFrame:
     )
 
 
+def ingest_schedule(payloads: DataFrame) -> DataFrame:
+    """One typed row per scheduled race of each season's latest usable schedule."""
+    return typed_rows(payloads, "schedule")
+
+
 def _race_results_rows(payloads: DataFrame) -> DataFrame:
-    races = _races(payloads, "results")
-    res = races.select("payload_id", "series", "year", "_race",
+    res = _races(payloads).select("payload_id", "series", "year", "_race",
                        F.posexplode("_race.Results").alias("_idx", "_r"))
     return res.select(
         "payload_id", "series", "year", R.text_to_int("_race.round").alias("round"),
@@ -134,12 +157,11 @@ QUALIFYING_COLUMNS = ["series", "year", "round", "gp_name", "circuit", "position
 
 def ingest_race_results(payloads: DataFrame) -> DataFrame:
     """Typed race results, one row per entrant and race, from each season's latest payload."""
-    return _race_results_rows(payloads).select(*RESULT_COLUMNS)
+    return typed_rows(payloads, "race_results")
 
 
 def _qualifying_rows(payloads: DataFrame) -> DataFrame:
-    races = _races(payloads, "qualifying")
-    res = races.select("payload_id", "series", "year", "_race",
+    res = _races(payloads).select("payload_id", "series", "year", "_race",
                        F.posexplode("_race.QualifyingResults").alias("_idx", "_q"))
     return res.select(
         "payload_id", "series", "year", R.text_to_int("_race.round").alias("round"),
@@ -152,30 +174,21 @@ def _qualifying_rows(payloads: DataFrame) -> DataFrame:
 
 def ingest_qualifying(payloads: DataFrame, round: int | None = None) -> DataFrame:
     """Typed qualifying results from each season's latest payload; optionally one round."""
-    rows = _qualifying_rows(payloads)
+    rows = typed_rows(payloads, "qualifying_results")
     if round is not None:
         rows = rows.where(F.col("round") == round)
-    return rows.select(*QUALIFYING_COLUMNS)
+    return rows
 
 
-def _standings(payloads: DataFrame, endpoint: str, field: str) -> DataFrame:
-    rows = chosen(payloads, RESULTS_API, endpoint, ["series", "year", "round"])
-    first = rows.select("payload_id", "fetched_at", "series", "year",
-                        F.get(F.col("_j.StandingsTable.StandingsLists"), 0).alias("_list"))
-    entries = first.select("payload_id", "fetched_at", "series", "year",
-                           R.text_to_int("_list.round").alias("round"),
-                           F.explode(f"_list.{field}").alias("_e"))
-    # Two chosen payloads may describe the same snapshot: the later one wins.
-    winner = (entries.groupBy("series", "year", "round")
-              .agg(F.max(F.struct("fetched_at", "payload_id")).alias("_w"))
-              .select("series", "year", "round", F.col("_w.payload_id").alias("payload_id")))
-    # A payload describes one snapshot, so its id and season say which rows won.
-    return entries.join(winner.select("series", "year", "payload_id"), ["series", "year", "payload_id"], "left_semi")
+def _standings(payloads: DataFrame, field: str) -> DataFrame:
+    first = _parsed(payloads).select("payload_id", "series", "year",
+                                     F.get(F.col("_j.StandingsTable.StandingsLists"), 0).alias("_list"))
+    return first.select("payload_id", "series", "year", R.text_to_int("_list.round").alias("round"),
+                        F.explode(f"_list.{field}").alias("_e"))
 
 
 def _driver_standing_rows(payloads: DataFrame) -> DataFrame:
-    e = _standings(payloads, "driverStandings", "DriverStandings")
-    return e.select(
+    return _standings(payloads, "DriverStandings").select(
         "payload_id", "series", "year", "round", R.text_to_int("_e.position").alias("position"),
         F.col("_e.Driver.code").alias("driver"),
         F.concat_ws(" ", "_e.Driver.givenName", "_e.Driver.familyName").alias("full_name"),
@@ -186,12 +199,11 @@ def _driver_standing_rows(payloads: DataFrame) -> DataFrame:
 
 def ingest_driver_standings(payloads: DataFrame) -> DataFrame:
     """Driver championship table per season snapshot."""
-    return _driver_standing_rows(payloads).drop("payload_id")
+    return typed_rows(payloads, "driver_standings")
 
 
 def _constructor_standing_rows(payloads: DataFrame) -> DataFrame:
-    e = _standings(payloads, "constructorStandings", "ConstructorStandings")
-    return e.select(
+    return _standings(payloads, "ConstructorStandings").select(
         "payload_id", "series", "year", "round", R.text_to_int("_e.position").alias("position"),
         F.col("_e.Constructor.name").alias("constructor"),
         R.text_to_double("_e.points").alias("points"), R.text_to_int("_e.wins").alias("wins"),
@@ -200,7 +212,7 @@ def _constructor_standing_rows(payloads: DataFrame) -> DataFrame:
 
 def ingest_constructor_standings(payloads: DataFrame) -> DataFrame:
     """Constructor championship table per season snapshot."""
-    return _constructor_standing_rows(payloads).drop("payload_id")
+    return typed_rows(payloads, "constructor_standings")
 
 
 def constructor_standings_latest(payloads: DataFrame, n: int | None = None) -> DataFrame:
@@ -214,31 +226,23 @@ def constructor_standings_latest(payloads: DataFrame, n: int | None = None) -> D
     return rows.select("series", "year", "round", "position", "constructor", "points", "wins")
 
 
-def _season_drivers_rows(payloads: DataFrame) -> DataFrame:
-    rows = chosen(payloads, RESULTS_API, "drivers", ["series", "year"])
-    return rows.select("payload_id", "series", "year",
-                       F.posexplode("_j.DriverTable.Drivers").alias("_idx", "_d"))
+def _season_driver_rows(payloads: DataFrame) -> DataFrame:
+    rows = _parsed(payloads).select("payload_id", "series", "year",
+                                    F.posexplode("_j.DriverTable.Drivers").alias("list_index", "_d"))
+    return rows.select("payload_id", "series", "year", "list_index", F.col("_d.code").alias("code"),
+                       F.concat_ws(" ", "_d.givenName", "_d.familyName").alias("full_name"))
 
 
 def season_drivers(payloads: DataFrame) -> DataFrame:
     """The feed's driver list per season: code and full name, in array order."""
-    rows = _season_drivers_rows(payloads)
-    return rows.select("series", "year", F.col("_idx").alias("list_index"),
-                       F.col("_d.code").alias("code"),
-                       F.concat_ws(" ", "_d.givenName", "_d.familyName").alias("full_name"))
-
-
-def _session_entrants(payloads: DataFrame) -> DataFrame:
-    """Timing-feed driver payloads whose body is a list."""
-    return usable(payloads, TIMING_API, "drivers").where(F.json_array_length("body").isNotNull())
+    return typed_rows(payloads, "season_drivers")
 
 
 def _current_driver_rows(payloads: DataFrame) -> DataFrame:
-    picked = latest_per(_session_entrants(payloads), ["series"])
     # Records are read as maps rather than structs: an absent key must become
     # '' while a JSON null stays NULL. Of a repeated key the last value counts.
-    recs = picked.select("payload_id", "series",
-                         F.posexplode(F.from_json("body", "array<string>")).alias("_idx", "_record"))
+    recs = payloads.select("payload_id", "series",
+                           F.posexplode(F.from_json("body", "array<string>")).alias("_idx", "_record"))
     recs = recs.withColumn("_entries", F.map_entries(F.from_json("_record", "map<string,string>")))
 
     def entry(name: str) -> Column:
@@ -260,7 +264,7 @@ def _current_driver_rows(payloads: DataFrame) -> DataFrame:
 
 def ingest_current_drivers(payloads: DataFrame) -> DataFrame:
     """Current entrants per series from the timing feed's latest session driver list."""
-    return _current_driver_rows(payloads).drop("payload_id")
+    return typed_rows(payloads, "current_drivers")
 
 
 # Where each endpoint's list sits in its body.
@@ -310,8 +314,8 @@ def ingest_status(payloads: DataFrame) -> DataFrame:
 
 def latest_completed_round(payloads: DataFrame) -> DataFrame:
     """Highest round with a non-empty Results list in each season's latest results payload."""
-    rows = chosen(payloads, RESULTS_API, "results", ["series", "year"])
-    races = rows.select("series", "year", F.explode_outer("_j.RaceTable.Races").alias("_race"))
+    races = _parsed(chosen(payloads, "race_results")).select(
+        "series", "year", F.explode_outer("_j.RaceTable.Races").alias("_race"))
     done = F.when(F.coalesce(F.size("_race.Results"), F.lit(0)) > 0, R.text_to_int("_race.round"))
     return (races.groupBy("series", "year")
             .agg(F.coalesce(F.max(done), F.lit(0)).alias("latest_round")))
@@ -342,10 +346,11 @@ TYPED_TABLES: dict[str, tuple[str, str, list[str]]] = {
 }
 
 
+#: What the choice between payloads needs to know of each.
+PAYLOAD_KEYS = ["payload_id", "series", "year", "round", "fetched_at"]
+
 # Typed tables are stored one folder per season (per series for the current
 # driver list), the grain at which a new winning payload replaces rows.
-SEASON_KEYS = {table: (["series"] if table == "current_drivers" else ["series", "year"])
-               for table in TYPED_TABLES}
 PARTITIONS = {table: (["series"] if table == "current_drivers" else ["year", "series"])
               for table in TYPED_TABLES}
 TYPED_COLUMNS = {
@@ -360,40 +365,69 @@ TYPED_COLUMNS = {
 }
 
 
+#: How each table's rows, tagged with payload_id, are read from the payloads chosen for it.
+_READERS = {
+    "schedule": _schedule_rows,
+    "race_results": _race_results_rows,
+    "qualifying_results": _qualifying_rows,
+    "driver_standings": _driver_standing_rows,
+    "constructor_standings": _constructor_standing_rows,
+    "season_drivers": _season_driver_rows,
+    "current_drivers": _current_driver_rows,
+}
+STANDINGS = ("driver_standings", "constructor_standings")
+
+
+def payload_rows(payloads: DataFrame, table: str) -> DataFrame:
+    """A typed table's rows in ``payloads``, each tagged with the payload it came from."""
+    return _READERS[table](payloads)
+
+
+def latest_snapshots(rows: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Standings ``rows`` without those that a later one of ``payloads`` gives for the same snapshot.
+
+    A payload describes one snapshot, which need not be that of the round it
+    was asked for, so two chosen payloads may describe the same one.
+    """
+    dated = rows.select("payload_id", "series", "year", "round").distinct().join(
+        payloads.select("payload_id", "fetched_at"), "payload_id")
+    winners = (dated.groupBy("series", "year", "round").agg(F.max(F.struct("fetched_at", "payload_id")).alias("_w"))
+               .select(F.col("_w.payload_id").alias("payload_id")))
+    return rows.join(winners, "payload_id", "left_semi")
+
+
+def tagged_rows(payloads: DataFrame, table: str) -> DataFrame:
+    """A typed table built from all landed ``payloads``, rows tagged with their payload."""
+    picked = chosen(payloads, table)
+    rows = payload_rows(picked, table)
+    return latest_snapshots(rows, picked) if table in STANDINGS else rows
+
+
+def typed_rows(payloads: DataFrame, table: str) -> DataFrame:
+    return tagged_rows(payloads, table).select(*TYPED_COLUMNS[table])
+
+
 def typed_schema(spark: SparkSession, table: str) -> StructType:
     """Schema of a typed table with its payload tag, for tables that may have no rows."""
-    return typed_rows_with_payload(spark.createDataFrame([], SCHEMAS["feed_payloads"]))[table].schema
+    return payload_rows(spark.createDataFrame([], SCHEMAS["feed_payloads"]), table).schema
+
+
+def candidates(payloads: DataFrame) -> DataFrame:
+    """Metadata of every usable payload, with the ``table`` that it feeds."""
+    return usable(payloads).select(typed_table().alias("table"), *PAYLOAD_KEYS)
 
 
 def chosen_payloads(payloads: DataFrame) -> DataFrame:
-    """(payload_id, table) of every payload chosen for a typed table."""
-    base = payloads
-    parts = []
-    for table, (source, endpoint, grain) in TYPED_TABLES.items():
-        ok = _session_entrants(base) if table == "current_drivers" else usable(base, source, endpoint)
-        parts.append(latest_per(ok, grain).select("payload_id", F.lit(table).alias("table")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def typed_rows_with_payload(payloads: DataFrame) -> dict[str, DataFrame]:
-    """Every typed table, each row still tagged with the payload it came from."""
-    sched = _races(payloads, "schedule").select(
-        "payload_id", "series", "year", R.text_to_int("_race.round").alias("round"),
-        F.col("_race.raceName").alias("gp_name"), F.col("_race.Circuit.circuitName").alias("circuit"),
-        F.col("_race.Circuit.Location.country").alias("country"),
-        R.text_to_date("_race.date").alias("race_date"))
-    return {
-        "schedule": sched,
-        "race_results": _race_results_rows(payloads),
-        "qualifying_results": _qualifying_rows(payloads),
-        "driver_standings": _driver_standing_rows(payloads),
-        "constructor_standings": _constructor_standing_rows(payloads),
-        "season_drivers": _season_drivers_rows(payloads).select(
-            "payload_id", "series", "year", F.col("_idx").alias("list_index"),
-            F.col("_d.code").alias("code"),
-            F.concat_ws(" ", "_d.givenName", "_d.familyName").alias("full_name")),
-        "current_drivers": _current_driver_rows(payloads),
-    }
+    """Metadata of every payload chosen for a typed table, with the ``table``."""
+    return latest_candidates(candidates(payloads))
+
+
+def latest_candidates(rows: DataFrame) -> DataFrame:
+    """The latest payload of each table and grain among candidates."""
+    def in_grain(column: str) -> Column:
+        tables = [t for t, (_, _, grain) in TYPED_TABLES.items() if column in grain]
+        return F.when(F.col("table").isin(tables), F.col(column)).alias(f"_{column}")
+
+    best = rows.groupBy("table", "series", in_grain("year"), in_grain("round")).agg(
+        F.max(F.struct("fetched_at", "payload_id", "year", "round")).alias("_b"))
+    return best.select("table", "_b.payload_id", "series", "_b.year", "_b.round", "_b.fetched_at")

@@ -121,3 +121,28 @@ def test_reference_sql_agrees_on_odd_payloads(spark, landed, name, tmp_path):
     assert got.columns == cols
     ok, why = rows_equal([tuple(r) for r in got.collect()], expected)
     assert ok, why
+
+
+BROKEN = ["<html>502</html>", "{body}<html>502</html>", "{body}{body}", "{body},", "{body}]", "{body},1],[2", "[{body}", "", "NaN"]
+
+
+@pytest.mark.parametrize("broken", [*BROKEN, "single quotes"])
+def test_a_broken_newer_body_never_beats_a_good_older_one(spark, broken):
+    standings = {"Driver": {"givenName": "G", "familyName": "AAA", "code": "AAA"}, "Constructor": {"name": "Team"}, "position": "1"}
+    lists = {"MRData": {"StandingsTable": {"StandingsLists": [
+        {"round": "1", "DriverStandings": [standings], "ConstructorStandings": [standings]}]}}}
+    good = {
+        "schedule": races(race(1)), "results": races(race(1, [result("AAA", "1")])),
+        "qualifying": races(race(1, quali=[result("AAA", "1")])), "driverStandings": lists, "constructorStandings": lists,
+        "drivers": {"MRData": {"DriverTable": {"Drivers": [standings["Driver"]]}}}}
+    rows = []
+    for endpoint, body in [*good.items(), ("drivers", [{"name_acronym": "AAA"}])]:
+        source = "timing_api" if isinstance(body, list) else "results_api"
+        text = json.dumps(body)
+        worse = text.replace('"', "'") if broken == "single quotes" else broken.replace("{body}", text)
+        rows += [payload(len(rows), endpoint, text, source=source), payload(len(rows) + 1, endpoint, worse, source=source, minutes=5)]
+    landed = spark.createDataFrame(rows, SCHEMAS["feed_payloads"])
+    assert {r.payload_id % 2: r.outcome for r in feed.ingest_status(landed).collect()} == {0: "ok", 1: "failed"}
+    for table in feed.TYPED_TABLES:
+        assert [r.payload_id % 2 for r in feed.tagged_rows(landed, table).collect()] == [0], table
+    assert feed.latest_completed_round(landed).first()["latest_round"] == 1

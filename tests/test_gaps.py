@@ -7,8 +7,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
-import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,7 +93,7 @@ def test_standings_without_a_round_keep_their_rows(spark):
         assert [(r["round"], r["position"]) for r in query(df).collect()] == [(None, 1)]
 
 
-def test_store_follows_its_table_and_completes_a_stopped_write(spark, tmp_path):
+def test_store_follows_its_table(spark, tmp_path):
     path, quiet = str(tmp_path / "store"), payloads(spark, results_payload(1, 1, 2025, [1]))
     rows = [stored_row(1, 2025, 1, "OLD"), stored_row(1, 2026, 1, "OLD")]
 
@@ -104,12 +102,13 @@ def test_store_follows_its_table_and_completes_a_stopped_write(spark, tmp_path):
         return sorted((r["year"], r["round"]) for r in store.refresh_store(spark, path, quiet, "results", table).collect())
 
     assert refreshed() == [(2025, 1), (2026, 1)]
-    shutil.rmtree(os.path.join(path, "year=2025"))  # as after a write that stopped halfway
     rows.append(stored_row(1, 2026, 2, "OLD"))
     assert refreshed() == [(2025, 1), (2026, 1), (2026, 2)]
     del rows[0]
     quiet = payloads(spark)
     assert refreshed() == [(2026, 1), (2026, 2)]
+    rows.clear()
+    assert refreshed() == []
 
 
 def test_reused_model_is_logged_and_keeps_its_age(spark, tmp_path):

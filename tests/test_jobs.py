@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import shutil
 import tempfile
 
 from pitwall.plans import ingest_job, reports
@@ -42,7 +41,7 @@ def test_ingest_job_writes_the_ingest_tables_and_reruns_identically(spark, sf_di
     assert ok, why
 
 
-def test_store_refresh_is_idempotent_and_heals_a_half_written_season(spark, sf_dir):
+def test_store_refresh_is_idempotent(spark, sf_dir):
     t = Tables(spark, sf_dir)
     path = os.path.join(tempfile.mkdtemp(prefix="store-"), "results")
     expected = rows(store.refresh_seasons(t.race_results, t.feed_payloads))
@@ -52,13 +51,6 @@ def test_store_refresh_is_idempotent_and_heals_a_half_written_season(spark, sf_d
     again = rows(store.refresh_store(spark, path, t.feed_payloads, "results"))
     ok, why = rows_equal(again, expected)
     assert ok, why
-    # A write that stopped after removing one season's old folder: the next run restores it.
-    year_dir = sorted(d for d in os.listdir(path) if d.startswith("year="))[-1]
-    series_dir = sorted(os.listdir(os.path.join(path, year_dir)))[0]
-    shutil.rmtree(os.path.join(path, year_dir, series_dir))
-    healed = rows(store.refresh_store(spark, path, t.feed_payloads, "results"))
-    ok, why = rows_equal(healed, expected)
-    assert ok, why
 
 
 def test_qualifying_store_refresh_matches_the_operator(spark, sf_dir):

@@ -7,13 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import (decontamination, html_extraction, mixing, quality_rules, sharding,
-                         simhash_dedup, substring_dedup, token_counts, toxicity, url_filter)
+from pitwall.llm import (byte_pairs, decontamination, html_extraction, lexical_search, mixing, quality_rules,
+                         sharding, simhash_dedup, substring_dedup, token_counts, toxicity, url_filter)
 from pitwall.session import data_key, job_dir
 
 N_SHARDS = 16
 TOKENIZER = "piece_bpe_32k.model"
 MAX_TOKENS = 4096
+BYTE_PAIR_RANKS = "byte_bpe_multi_50k.tiktoken"
 URL_RULES = (
     url_filter.Rule("net", "/", "block"),
     url_filter.Rule("example.net", "/en/", "allow"),
@@ -103,3 +104,19 @@ def mix_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document a corpus mixed to target weights takes."""
     return mixing.mix_documents(_table(spark, base_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def encode_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document as byte-pair token ids and decoded again; of both only digests are returned."""
+    documents = _table(spark, base_dir, "documents")
+    codec = byte_pairs.BytePairCodec(documents, os.path.join(os.environ["TOKENIZER_DIR"], BYTE_PAIR_RANKS))
+    encoded = documents.select("doc_id", codec.encode(F.col("text")).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def search_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The documents that share most terms with each benchmark item."""
+    return lexical_search.search(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))

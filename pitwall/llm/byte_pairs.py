@@ -33,7 +33,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\
 #: Bytes up to which a match is encoded at once.
 LEAF_BYTES = 6
 #: Distinct matches whose ids a task remembers, and the longest that is remembered.
-REMEMBERED_MATCHES = 600_000
+REMEMBERED_MATCHES = 300_000
 REMEMBERED_CHARS = 100
 
 
@@ -47,7 +47,7 @@ class BytePairEncoder:
 
     def __init__(self, ranks: dict[bytes, int], leaf_bytes: int = LEAF_BYTES):
         self.ranks, self.leaf_bytes, self.never = ranks, leaf_bytes, max(ranks.values()) + 1
-        self.merged = lru_cache(maxsize=200_000)(self._merged)
+        self.merged = lru_cache(maxsize=60_000)(self._merged)
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.ids = _MatchIds(self)
         tokens = [b""] * self.never
@@ -148,7 +148,7 @@ class BytePairCodec:
         @F.arrow_udf("array<int>")
         def encoded(texts: pa.Array) -> pa.Array:
             encode = _encoder(ranks.value).encode
-            parts = [encode(text or "") for text in texts.to_pylist()]
+            parts = [encode(text.as_py() or "") for text in texts]
             offsets = np.cumsum([0, *map(len, parts)], dtype=np.int32)
             return pa.ListArray.from_arrays(offsets, np.concatenate([*parts, np.zeros(0, np.int32)]))
 

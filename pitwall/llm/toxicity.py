@@ -12,15 +12,13 @@ two logarithms per word becomes a probability by a logistic curve.
 
 from __future__ import annotations
 
-import hashlib
-import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,7 +43,9 @@ COMMON_SEQUENCES = 4_000_000
 #: Words added to a text's length, so that a few odd words don't decide a short text.
 PRIOR_WORDS = 20
 #: Distinct words whose sequences a task remembers.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 400_000
+#: Characters of the texts whose words a task looks up at a time.
+BLOCK_CHARS = 2_000_000
 
 #: Slope and middle of a curve that calls no text toxic.
 NOTHING_TOXIC = (1.0, 1000.0)
@@ -66,24 +66,26 @@ def count_sequences(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = {1: Counter(), 0: Counter(), None: Counter()}
-            for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-                words[toxic].update(WORD.findall(text.lower()))
-            grams = {}
-            for column, kind in ((1, 1), (2, 0), (0, None)):
-                for word, n in words[kind].items():
-                    for gram in sequences(word):
-                        row = grams.setdefault(gram, [0, 0, 0])
-                        row[0] += n
-                        if column:
-                            row[column] += n
-            table = np.array(list(grams.values()), np.int64).reshape(-1, 3)
-            yield pa.RecordBatch.from_arrays([pa.array(list(grams), pa.string()), *map(pa.array, table.T.copy())], schema=shape)
+            for text, toxic in zip(batch["text"], batch["toxic"]):
+                words[toxic.as_py()].update(WORD.findall(text.as_py().lower()))
+            toxic, ordinary, others = (_sequence_counts(words[kind]) for kind in (1, 0, None))
+            grams = list(toxic.keys() | ordinary.keys() | others.keys())
+            columns = [np.fromiter(map(counts.__getitem__, grams), np.int64, len(grams)) for counts in (toxic, ordinary, others)]
+            yield pa.RecordBatch.from_arrays([pa.array(grams, pa.string()), *map(pa.array, (sum(columns), *columns[:2]))], schema=shape)
 
     counted = texts.filter("text IS NOT NULL").select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(
         count, "gram string, n bigint, n_toxic bigint, n_ordinary bigint")
     return counted.groupBy("gram").agg(*[F.sum(c).alias(c) for c in ("n", "n_toxic", "n_ordinary")])
 
 
+def _sequence_counts(words: Counter) -> Counter:
+    counts = Counter()
+    for word, n in words.items():
+        for gram in sequences(word):
+            counts[gram] += n
+    return counts
+
+
 def _smoothed(grams: DataFrame, count: str, shorter: DataFrame) -> DataFrame:
     """gram and p: discounted share of ``count`` after its context, rest by ``shorter``."""
     context = F.expr("left(gram, length(gram) - 1)")
@@ -119,36 +121,60 @@ def class_differences(counts: DataFrame) -> DataFrame:
 
 
 def sequence_key(gram: str) -> int:
-    """A 60-bit digest, the same as that of ``sequence_keys``."""
-    return int(hashlib.md5(gram.encode(), usedforsecurity=False).hexdigest()[:15], 16)
-
-
-def sequence_keys(gram: Column) -> Column:
-    return F.conv(F.left(F.md5(gram.cast("binary")), F.lit(15)), 16, 10).cast("long")
+    """The number that ``xxhash64`` gives a string, before its sign."""
+    return xxhash.xxh64_intdigest(gram, 42)
 
 
-class WordDifferences(dict):
-    """Sum of a word's common sequences and the list of its others, looked up when first asked for."""
+class WordEvidence:
+    """What words say for a toxic text, looked up for many new words at a time and remembered.
 
-    def __init__(self, keys: np.ndarray, differences: np.ndarray):
-        super().__init__()
-        self.keys, self.differences = keys, differences
+    ``known`` has the evidence of words whose sequences are all in the table, or
+    of all words if ``all_known``; ``open`` has the others' partial differences
+    and missing sequences. Each task has its own, which ends with the task.
+    """
 
-    def __missing__(self, word: str) -> tuple[float, list[str]]:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        grams = list(sequences(word))
-        wanted = np.array([sequence_key(g) for g in grams], np.int64)
-        place = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+    def __init__(self, keys: np.ndarray, differences: np.ndarray, all_known: bool = True):
+        self.keys, self.differences, self.all_known = keys, differences, all_known
+        self.known: dict[str, float] = {}
+        self.open: dict[str, tuple[float, list[str]]] = {}
+
+    def split(self, texts: pa.Array) -> Iterator[list[list[str]]]:
+        """The words of each text, a bounded number of texts at a time, after looking up the new ones."""
+        block, chars = [], 0
+        for value in texts:
+            text = value.as_py() or ""
+            block.append(WORD.findall(text.lower()))
+            chars += len(text)
+            if chars > BLOCK_CHARS:
+                self._look_up(block)
+                yield block
+                block, chars = [], 0
+        self._look_up(block)
+        yield block
+
+    def _look_up(self, block: list[list[str]]) -> None:
+        if len(self.known) + len(self.open) > REMEMBERED_WORDS:
+            self.known, self.open = {}, {}
+        words = list(set().union(*block) - self.known.keys() - self.open.keys())
+        if not words:
+            return
+        grams = [gram for word in words for gram in sequences(word)]
+        wanted = np.fromiter(map(sequence_key, grams), np.uint64, len(grams)).view(np.int64)
+        place = np.searchsorted(self.keys, wanted)
         found = self.keys[place] == wanted
-        others = [] if found.all() else [g for g, f in zip(grams, found) if not f]
-        value = self[word] = float(self.differences[place[found]].sum(dtype=np.float64)), others
-        return value
+        starts = np.cumsum([0, *(len(word) + 1 for word in words)])
+        sums = np.add.reduceat(np.where(found, self.differences[place], 0).astype(np.float64), starts[:-1])
+        self.known.update(zip(words, word_evidence(sums).tolist()))
+        if not self.all_known:
+            for i in np.flatnonzero(np.add.reduceat(~found, starts[:-1], dtype=np.int64)).tolist():
+                missing = [grams[j] for j in range(starts[i], starts[i + 1]) if not found[j]]
+                self.open[words[i]] = float(sums[i]), missing
+                del self.known[words[i]]
 
 
-def word_evidence(difference: float) -> float:
-    """Log-likelihood of a word in toxic less that in ordinary texts, as few words of a toxic text are toxic."""
-    return math.log1p(TOXIC_WORDS * math.expm1(min(difference, 50.0)))
+def word_evidence(difference: np.ndarray) -> np.ndarray:
+    """Log-likelihood of words in toxic less that in ordinary texts, as few words of a toxic text are toxic."""
+    return np.log1p(TOXIC_WORDS * np.expm1(np.minimum(difference, 50.0)))
 
 
 class ToxicityModel:
@@ -160,8 +186,9 @@ class ToxicityModel:
 
     def __init__(self, spark: SparkSession, keys: np.ndarray, differences: np.ndarray, rare: DataFrame | None = None):
         order = np.argsort(keys)
-        # The last entry is no sequence's, so that the table is never empty.
-        self.common: Broadcast = spark.sparkContext.broadcast((np.append(keys[order], np.int64(1 << 62)), np.append(differences[order], np.float32(0))))
+        # The last entry is no sequence's, so that every key has a place in the table.
+        last = np.iinfo(np.int64).max
+        self.common: Broadcast = spark.sparkContext.broadcast((np.append(keys[order], last), np.append(differences[order], np.float32(0))))
         self.rare = rare
         self.slope, self.middle = NOTHING_TOXIC
 
@@ -173,12 +200,11 @@ class ToxicityModel:
         common = self.common
 
         @F.arrow_udf("double")
-        def per_word(texts: pa.Array) -> pa.Array:
-            known, out = _remembered(common), []
-            for value in texts.to_pylist():
-                words = Counter(WORD.findall(value.lower()) if value else [])
-                out.append(sum(n * word_evidence(known[w][0]) for w, n in words.items()) / (words.total() + PRIOR_WORDS))
-            return pa.array(out, pa.float64())
+        def per_word(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            evidence = WordEvidence(*common.value)
+            for texts in batches:
+                yield pa.array([sum(map(evidence.known.__getitem__, words)) / (len(words) + PRIOR_WORDS)
+                                for block in evidence.split(texts) for words in block], pa.float64())
 
         rows = documents.select(F.struct("*").alias("row"), "text")
         if self.rare is None:
@@ -195,19 +221,20 @@ class ToxicityModel:
         sums = pa.struct([("known", pa.float64()), ("n_words", pa.int64()), ("open", open_words)])
 
         @F.arrow_udf(shape)
-        def split(values: pa.Array) -> pa.Array:
-            known, out = _remembered(common), []
-            for value in values.to_pylist():
-                words = Counter(WORD.findall(value.lower()) if value else [])
-                total, left = 0.0, []
-                for word, n in words.items():
-                    difference, grams = known[word]
-                    if grams:
-                        left.append({"n": n, "known": difference, "grams": grams})
-                    else:
-                        total += n * word_evidence(difference)
-                out.append({"known": total, "n_words": words.total(), "open": left})
-            return pa.array(out, sums)
+        def split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            evidence = WordEvidence(*common.value, all_known=False)
+            for texts in batches:
+                out = []
+                for words in (words for block in evidence.split(texts) for words in block):
+                    total, left = 0.0, []
+                    for word, n in Counter(words).items():
+                        if word in evidence.known:
+                            total += n * evidence.known[word]
+                        else:
+                            difference, grams = evidence.open[word]
+                            left.append({"n": n, "known": difference, "grams": grams})
+                    out.append({"known": total, "n_words": len(words), "open": left})
+                yield pa.array(out, sums)
 
         split_texts = written(texts.select("key", split("text").alias("sums")).dropDuplicates(["key"]).select("key", "sums.*"))
         grams = split_texts.select("key", F.posexplode("open").alias("place", "word")).select(
@@ -228,12 +255,6 @@ class ToxicityModel:
         return self.differences(documents).select("row", score.alias("score"))
 
 
-@lru_cache(maxsize=1)
-def _remembered(common: Broadcast) -> WordDifferences:
-    """One memory of words per Python worker and model."""
-    return WordDifferences(*common.value)
-
-
 def common_level(counts: DataFrame, level: Column, most: int) -> int | None:
     """The lowest ``level`` from which on at most ``most`` rows of ``counts`` lie; null if all do."""
     total = 0
@@ -287,7 +308,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = MA
         differences = written(differences)
         rare = differences.filter(level < lowest).select("gram", "difference")
         differences = differences.filter(level >= lowest)
-    table = differences.select(sequence_keys(F.col("gram")).alias("key"), F.col("difference").cast("float")).toArrow()  # common_sequences rows at most
+    table = differences.select(F.xxhash64("gram").alias("key"), F.col("difference").cast("float")).toArrow()  # common_sequences rows at most
     model = ToxicityModel(spark, table["key"].to_numpy(), table["difference"].to_numpy(), rare)
     # Two numbers for each of max_labelled / CURVE_SHARE rows at most.
     curve = model.differences(texts.filter("curve").select("text", "toxic")).select(F.col("difference").alias("x"), "row.toxic").toArrow()

@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.DOTALL)
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>""", re.DOTALL)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|style)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))|\b(hidden)\b(?!\s*=)""", re.IGNORECASE)
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -39,6 +39,8 @@ copyright disclaimer discussion disqus footer form gdpr login masthead menu moda
 pagination paywall popup promo promoted promotion recommended related replies reply search share sharing sidebar signup skip social sponsor
 sponsored subscribe tags toolbar widget
 """.split())
+#: What readers wrote stays boilerplate, however much of the text it is.
+READER_NAMES = {"comment", "comments", "discussion", "disqus", "replies", "reply"}
 CONTENT_ELEMENTS = {"article", "main"}
 CONTENT_NAMES = {"article", "content", "entry", "main", "post", "story", "text"}
 #: Words that may stand beside a boilerplate word in one name: ``site-footer`` is boilerplate, ``has-sidebar`` is not.
@@ -46,11 +48,13 @@ BESIDE_NAMES = BOILERPLATE_NAMES | CONTENT_NAMES | set("""
 area articles bar block body bottom box button buttons center column container div global group header icons info inner item items left link
 links list outer page panel policy posts primary right secondary section site slot stories thread top unit widgets wrap wrapper
 """.split())
-AROUND_BOILERPLATE, AROUND_CONTENT, NAMED_CONTENT = -900, 300, 100
-#: The same for a boilerplate element that holds most of the text, where the blocks themselves have to decide.
+AROUND_BOILERPLATE, AROUND_CONTENT, NAMED_CONTENT, PAGE_TITLE = -900, 300, 100, 100
+#: The same where boilerplate elements of one name hold most of the text, and the blocks themselves have to decide.
 AROUND_MOST_TEXT = -40
-#: Evidence from the block itself: per word up to a limit, and for a text that is all links.
-NO_WORDS, PER_WORD, MOST_WORDS, ALL_LINKS = -120, 10, 40, -400
+#: Evidence from the block itself: per word up to a limit, and for a text that is all links, outside articles and in them.
+NO_WORDS, PER_WORD, MOST_WORDS, ALL_LINKS, ALL_LINKS_IN_ARTICLE = -120, 10, 40, -400, -100
+#: Words of a page's longest plain text from which on lengths count in full.
+FULL_LENGTH = 24
 #: Cost of different labels for blocks that follow each other, and for those under one parent.
 NEIGHBOURS, SIBLINGS = 40, 60
 
@@ -65,6 +69,8 @@ class Element:
     if_most_text: int = 0  # the same if it holds most of the text
     is_main: bool = False  # in an article, with no boilerplate element between
     is_free: bool = True  # in no boilerplate element
+    name: tuple | None = None  # shared by boilerplate elements that are judged together
+    holder: int = 0  # this element, or the innermost one around it that starts a block
 
 
 @dataclass(slots=True)
@@ -75,7 +81,8 @@ class Block:
 
 
 def _opened(tag: str, attributes: str, parent: Element, number: int) -> Element:
-    element = Element(tag, number, parent.number, parent.in_article or tag in CONTENT_ELEMENTS, is_main=parent.is_main, is_free=parent.is_free)
+    element = Element(tag, number, parent.number, parent.in_article or tag in CONTENT_ELEMENTS, is_main=parent.is_main,
+                      is_free=parent.is_free, holder=parent.holder if tag in INLINE else number)
     names, hidden = [], False
     if attributes and tag not in ("body", "html"):
         for kind, *values, bare in ATTRIBUTE.findall(attributes):
@@ -89,9 +96,11 @@ def _opened(tag: str, attributes: str, parent: Element, number: int) -> Element:
     if tag in BOILERPLATE_ELEMENTS or hidden or page_header or whole & BOILERPLATE_NAMES:
         element.evidence = AROUND_BOILERPLATE
         element.if_most_text = AROUND_BOILERPLATE if hidden else AROUND_MOST_TEXT + around
+        if element.is_free and not whole & READER_NAMES:
+            element.name = tag, *sorted(whole)
         element.is_main = element.is_free = False
     else:
-        element.evidence = element.if_most_text = around
+        element.evidence = element.if_most_text = around + PAGE_TITLE * (tag == "h1" and not element.in_article)
         element.is_main |= tag in CONTENT_ELEMENTS
     return element
 
@@ -102,7 +111,9 @@ def _evidence_around(elements: list[Element], plain: list[int]) -> list[int]:
     ``plain`` has the characters outside links that each element holds itself.
     An element holds most of the text if it has over half of the articles'
     text, or of all text where the articles are shorter than the text that
-    stands in neither an article nor boilerplate.
+    stands in neither an article nor boilerplate. Boilerplate elements of one
+    name count together, if they have over four times the text that stands in
+    no boilerplate: a page made of widgets keeps their text.
     """
     main = sum(n for e, n in zip(elements, plain) if e.is_main)
     by_article = main > 0 and main >= sum(n for e, n in zip(elements, plain) if e.is_free and not e.is_main)
@@ -110,14 +121,19 @@ def _evidence_around(elements: list[Element], plain: list[int]) -> list[int]:
     half = sum(held) / 2
     for element in reversed(elements[1:]):
         held[element.parent] += held[element.number]
+    free = sum(n for e, n in zip(elements, plain) if e.is_free)
+    together: dict[tuple | None, int] = defaultdict(int)
+    for element in elements:
+        together[element.name] += held[element.number]
     around = [0]
     for element in elements[1:]:
-        around.append(around[element.parent] + (element.if_most_text if held[element.number] > half else element.evidence))
+        most = held[element.number] > half or element.name and together[element.name] > max(half, 4 * free)
+        around.append(around[element.parent] + (element.if_most_text if most else element.evidence))
     return around
 
 
-def page_blocks(page: str) -> list[Block]:
-    """Blocks of text in page order, each with the evidence for being content."""
+def page_blocks(page: str) -> tuple[list[Block], float]:
+    """Blocks of text in page order, each with the evidence for being content, and how much neighbours count."""
     elements = [Element("", 0, 0, False)]
     stack = elements[:]
     plain = [0]
@@ -125,6 +141,14 @@ def page_blocks(page: str) -> list[Block]:
     holders: list[int] = []
     pieces: list[str] = []
     linked = at = 0
+    last = page.rfind(">") + 1  # no tag ends behind it
+    open_tags: dict[str, int] = defaultdict(int)
+    most_words = 0  # of a block that is neither boilerplate nor links
+
+    def leave(place: int) -> None:
+        for element in stack[place:]:
+            open_tags[element.tag] -= 1
+        del stack[place:]
 
     def add(text: str) -> None:
         nonlocal linked
@@ -135,23 +159,27 @@ def page_blocks(page: str) -> list[Block]:
                 linked += len(text.strip())
 
     def end_block() -> None:
-        nonlocal linked
+        nonlocal linked, most_words
         if pieces:
             text = " ".join("".join(pieces).split())
             if text:
-                around = [e.number for e in stack if e.tag not in INLINE]
-                own = NO_WORDS + PER_WORD * min(text.count(" ") + 1, MOST_WORDS) + ALL_LINKS * linked // len(text)
-                blocks.append(Block(text, around[-2] if len(around) > 1 else 0, own))
+                inner, n_words = stack[-1], text.count(" ") + 1
+                own = PER_WORD * min(n_words, MOST_WORDS) + (ALL_LINKS_IN_ARTICLE if inner.is_main else ALL_LINKS) * linked // len(text)
+                blocks.append(Block(text, elements[elements[inner.holder].parent].holder, own))
+                if inner.is_free and not linked:
+                    most_words = max(most_words, n_words)
                 holders.append(stack[-1].number)
                 plain[stack[-1].number] += max(0, len(text) - linked)
             pieces.clear()
         linked = 0
 
-    while found := TOKEN.search(page, at):
+    while found := TOKEN.search(page, at, last):
         add(page[at:found.start()])
         at = found.end()
         closing, tag, attributes = found.groups()
         if tag is None:
+            if found[0].startswith("<!--") and not found[0].endswith("-->"):
+                at = len(page)
             continue
         tag = tag.lower()
         if tag == "br":
@@ -160,35 +188,37 @@ def page_blocks(page: str) -> list[Block]:
         if tag not in INLINE:
             end_block()
         if closing:
-            place = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if place:
-                del stack[place:]
+            if open_tags[tag]:
+                leave(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag))
         elif tag in SILENT:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
         elif tag not in EMPTY:
             if tag not in INLINE:
-                _end_implied(stack, tag)
+                leave(_end_implied(stack, tag))
             stack.append(_opened(tag, attributes, stack[-1], len(elements)))
+            open_tags[tag] += 1
             elements.append(stack[-1])
             plain.append(0)
     add(page[at:])
     end_block()
     around = _evidence_around(elements, plain)
+    # On a page of short texts a short one says less against itself, and its neighbours less too.
+    scale = min(1.0, most_words / FULL_LENGTH) if most_words else 1.0
     for block, holder in zip(blocks, holders):
-        block.evidence += around[holder]
-    return blocks
+        block.evidence += int(NO_WORDS * scale) + around[holder]
+    return blocks, scale
 
 
-def _end_implied(stack: list[Element], tag: str) -> None:
-    """Close what the opening of ``tag`` ends: a paragraph, or an item or cell of the same list or table."""
+def _end_implied(stack: list[Element], tag: str) -> int:
+    """Where the stack ends when ``tag`` opens: that closes a paragraph, or an item or cell of the same list or table."""
     for place in range(len(stack) - 1, 0, -1):
         open_tag = stack[place].tag
         if open_tag == "p" or tag in ENDED_BY.get(open_tag, ()):
-            del stack[place:]
-            return
+            return place
         if open_tag not in INLINE:
-            return
+            break
+    return len(stack)
 
 
 def minimum_cut(evidence: list[int], edges: list[tuple[int, int, int]]) -> list[bool]:
@@ -222,7 +252,7 @@ def minimum_cut(evidence: list[int], edges: list[tuple[int, int, int]]) -> list[
                     queue.append(other)
         if sink not in level:
             return [node in level for node in range(n)]
-        left = {node: iter(list(room[node])) for node in level}
+        ways = {node: list(room[node]) for node in level}  # the last one is tried first and dropped when it leads nowhere
         path = [source]
         while path:
             node = path[-1]
@@ -233,25 +263,26 @@ def minimum_cut(evidence: list[int], edges: list[tuple[int, int, int]]) -> list[
                     room[a][b] -= flow
                     room[b][a] += flow
                 path = path[:1 + next(i for i, (a, b) in enumerate(steps) if not room[a][b])]
-                left[path[-1]] = iter(list(room[path[-1]]))
                 continue
-            onward = next((o for o in left[node] if room[node][o] > 0 and level.get(o) == level[node] + 1), None)
-            if onward is None:
+            left = ways[node]
+            while left and not (room[node][left[-1]] > 0 and level.get(left[-1]) == level[node] + 1):
+                left.pop()
+            if left:
+                path.append(left[-1])
+            else:
                 path.pop()
                 level[node] = -1
-            else:
-                path.append(onward)
 
 
 def main_text(page: str | None) -> str:
     """The content blocks of a page, one per line; empty if there are none."""
-    blocks = page_blocks(page or "")
+    blocks, scale = page_blocks(page or "")
     edges, last_under = [], {}
     for i, block in enumerate(blocks):
         if i:
-            edges.append((i - 1, i, NEIGHBOURS))
+            edges.append((i - 1, i, int(NEIGHBOURS * scale)))
         if block.parent in last_under:
-            edges.append((last_under[block.parent], i, SIBLINGS))
+            edges.append((last_under[block.parent], i, int(SIBLINGS * scale)))
         last_under[block.parent] = i
     labels = minimum_cut([b.evidence for b in blocks], edges)
     return "\n".join(b.text for b, content in zip(blocks, labels) if content)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import itertools
 import random
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitwall.llm.html_extraction import extract_text, main_text, minimum_cut
@@ -40,6 +42,30 @@ def test_names_of_a_wrapper_do_not_cost_the_article():
     assert main_text(around.format(f"<p>{prose}</p><div class='related'><article>Another story.</article></div>")) == prose
 
 
+def test_nothing_of_an_article_is_lost():
+    """Widgets full of text, short pages, titles above articles and lists of links inside them."""
+    prose = " ".join(["words"] * 60)
+    widgets = f"<div class='widget'><p>{prose}</p></div>" * 3
+    assert main_text(widgets) == main_text(f"<article>{widgets}</article>") == "\n".join([prose] * 3)
+    assert main_text("<nav><a href=x>Home</a></nav><h1>A title</h1><p>One sentence with a few words.</p>"
+                     "<footer>All rights reserved</footer>") == "A title\nOne sentence with a few words."
+    links = "<ul><li><a href=x>First link</a><li><a href=y>Second link</a></ul>"
+    comments = f"<div class='comment'><p>{prose} {prose}</p></div>" * 4
+    assert main_text(f"<h1>A title</h1><article><p>{prose}</p>{links}</article>{comments}") == f"A title\n{prose}\nFirst link\nSecond link"
+    assert main_text(f"<div class='story'><p>{prose}</p></div>{comments}") == prose
+
+
+@pytest.mark.parametrize("part", ["<div>x", "<a ", "<a b='", "<p>x</p></div>", "<b>x<p>y", "<!--", "<!", "<nav>x</nav><p>one two three</p>"])
+def test_time_grows_with_the_page_and_not_with_its_square(part):
+    def seconds(n):
+        start = time.process_time()
+        main_text(part * n + ">")
+        return time.process_time() - start
+
+    seconds(10)
+    assert seconds(32_000) < 0.5 + 20 * seconds(4_000)
+
+
 def test_odd_pages():
     for page in (None, "", "<", "<p", "</p></p>", "<script>x", "<!-- x", "&#0;&bogus;", "<a 'b>c", "<p>" * 5000):
         assert isinstance(main_text(page), str)

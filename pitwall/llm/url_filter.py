@@ -124,14 +124,15 @@ def judge_urls(pages: DataFrame, bad_urls: DataFrame, rules: Sequence[Rule]) ->
 
     ``bad_urls`` has url and ``bad``, true or false. The longest listed rule
     decides; other urls are blocked if a mined rule matches, else allowed. A
-    null or malformed url has neither host nor path and is allowed. Without
-    labelled urls no rule is mined.
+    null or malformed url has neither host nor path and is allowed. Repeated
+    urls count once. Without labelled urls no rule is mined.
     """
     host, path = host_and_path(F.col("url"))
     split = pages.select("page_id", host.alias("host"), path.alias("path"))
     judged = split.withColumn("listed", listed_rule(F.col("host"), F.col("path"), rules))
-    mined = mine_rules(bad_urls.select(host.alias("host"), path.alias("path"), "bad").select(
-        url_tokens(F.col("host"), F.col("path")).alias("tokens"), "bad"))
+    # A url crawled many times is one piece of evidence; it is bad if it was so at least half the time.
+    distinct = bad_urls.groupBy(host.alias("host"), path.alias("path")).agg((F.avg(F.col("bad").cast("int")) >= 0.5).alias("bad"))
+    mined = mine_rules(distinct.select(url_tokens(F.col("host"), F.col("path")).alias("tokens"), "bad"))
     # Urls that differ only in what the tokens leave out are matched once. Urls
     # with a listed rule stay out of the join, where they would share one key.
     rest = judged.filter("listed IS NULL").withColumn("tokens", url_tokens(F.col("host"), F.col("path")))

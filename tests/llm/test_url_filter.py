@@ -62,3 +62,8 @@ def test_prefixes_of_one_site_count_together(spark):
     labelled = spark.createDataFrame(rows, "url string, bad boolean")
     found = judged(spark, labelled, ["http://m.pills.example.com/x", "http://pills.example.com/x", "http://m.site1.example.com/x"])
     assert [found[i][3] for i in range(3)] == ["block", "block", "allow"]
+
+
+def test_a_url_crawled_many_times_counts_once(spark):
+    rows = [("http://once.example.com/1", True)] * 50 + [(f"http://site{i}.example.com/{i}", False) for i in range(50)]
+    assert judged(spark, spark.createDataFrame(rows, "url string, bad boolean"), ["http://once.example.com/1"])[0][3] == "allow"

@@ -137,7 +137,8 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, sketch_bits: int
     Words are separated by ASCII white space; the kept ones are joined by one
     blank. A window goes if its words also start in a document with a smaller
     doc_id, and windows are judged on the texts as given. Null texts have no
-    words; a document without doc_id keeps all its words.
+    words; rows without a doc_id, or with one that other rows have too, keep all
+    their words, though later documents lose what they repeat of them.
     """
     ship_package(documents.sparkSession)
     shared = shared_signatures(documents, sketch_bits, window)
@@ -148,6 +149,9 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, sketch_bits: int
         .groupBy(F.col("doc_id").alias("repeats_of")).agg(F.collect_set("start").alias("starts"))  # at most the document's words
     )
 
+    shared_ids = documents.groupBy(F.col("doc_id").alias("shared_id")).count().filter("count > 1")
+    repeats = repeats.join(shared_ids, F.col("repeats_of") == F.col("shared_id"), "left_anti")
+
     @F.arrow_udf("struct<n_words:bigint,n_removed:bigint,kept:binary>")
     def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
         rows = []

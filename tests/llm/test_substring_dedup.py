@@ -38,3 +38,10 @@ def test_empty_table_and_rows_without_id(spark):
     assert remove_repeats(df.limit(0), sketch_bits=12).count() == 0
     nameless = df.withColumn("doc_id", F.lit(None).cast("long"))
     assert [r["n_removed"] for r in remove_repeats(df.union(nameless), sketch_bits=12).collect()] == [0, 0]
+
+
+def test_texts_under_one_id_keep_their_words(spark):
+    passage = " ".join(map(str, range(20)))
+    df = documents(spark, [passage, f"{passage} end", "short", passage, "x " * 14]).selectExpr("if(doc_id IN (1, 2), 1, doc_id) AS doc_id", "text")
+    got = sorted((r["doc_id"], r["n_words"], r["n_removed"]) for r in remove_repeats(df, sketch_bits=12).collect())
+    assert got == [(0, 20, 0), (1, 1, 0), (1, 21, 0), (3, 20, 20), (4, 14, 0)]

@@ -11,6 +11,7 @@ shares a key, and the bit distance decides.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import lru_cache
 from itertools import repeat
 
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.components import connected_components
+from pitwall.llm.tables import written
 from pitwall.session import cut_lineage, ship_package
 
 SHINGLE_WORDS = 3
@@ -100,8 +102,8 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
-                    max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """doc_id, ``fingerprint`` (signed 64 bits) and ``component_id`` per document.
+                    max_distance: int = MAX_DISTANCE, carried: Sequence[str] = ()) -> DataFrame:
+    """doc_id, ``fingerprint`` (signed 64 bits), ``component_id`` and the ``carried`` columns per document.
 
     Documents link when their fingerprints differ in at most ``max_distance``
     bits; component_id is the smallest doc_id reachable over links. Equal
@@ -112,9 +114,35 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     ship_package(documents.sparkSession)
     simhash = F.arrow_udf(lambda texts: pa.array(
         [fingerprint(t, shingle_words) for t in texts.cast(pa.binary()).to_pylist()], pa.int64()), "bigint")
-    marked = cut_lineage(documents.select("doc_id", simhash(F.col("text").cast("string")).alias("fingerprint")))
+    marked = cut_lineage(documents.select("doc_id", *carried, simhash(F.col("text").cast("string")).alias("fingerprint")))
     distinct = cut_lineage(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
     groups = connected_components(close_fingerprints(distinct.filter("id IS NOT NULL"), max_distance))
     components = distinct.join(groups, F.col("id") == F.col("node"), "left").select(
         F.col("fingerprint").alias("of"), F.coalesce("component", "id").alias("component_id"))
-    return marked.join(components, F.col("fingerprint") == F.col("of")).select("doc_id", "fingerprint", "component_id")
+    return marked.join(components, F.col("fingerprint") == F.col("of")).select("doc_id", "fingerprint", "component_id", *carried)
+
+
+def one_of_each(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """The rows of ``documents``, one per group of near duplicates: that with the smallest doc_id.
+
+    Of its rows with this id and one fingerprint one stays. Of copies without any
+    id one stays too.
+    """
+    text_hash = F.xxhash64("text")
+    hashed = documents.select("doc_id", "text", text_hash.alias("content"))
+    groups = near_duplicates(hashed, shingle_words, max_distance, ["content"])
+    leads = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    firsts = leads.groupBy("doc_id", "fingerprint").agg(F.min("content").alias("content"), F.count("*").alias("n"))
+    # Rows that share their id and fingerprint, or have no id, are picked by their text; there are few or none.
+    ambiguous = written(firsts.filter("n > 1 OR doc_id IS NULL").select(
+        F.col("doc_id").alias("first_id"), F.col("fingerprint").alias("of"), F.col("content").alias("first_content")))
+    shared = leads.join(ambiguous, (F.col("doc_id") == F.col("first_id")) & (F.col("fingerprint") == F.col("of")), "left_semi")
+    gone = written(groups.filter("doc_id > component_id").unionByName(shared).select(
+        F.col("doc_id").alias("gone_id"), F.col("content").alias("gone_content")))
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), text_hash.alias("hash"))
+    kept = rows.filter("id IS NOT NULL").join(
+        gone, (F.col("id") == F.col("gone_id")) & (F.col("hash") == F.col("gone_content")), "left_anti")
+    if not ambiguous.isEmpty():
+        picked = rows.join(ambiguous, F.col("id").eqNullSafe(F.col("first_id")) & (F.col("hash") == F.col("first_content")), "left_semi")
+        kept = kept.unionByName(picked.dropDuplicates(["id", "hash"]))
+    return kept.select("row.*")

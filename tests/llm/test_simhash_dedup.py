@@ -8,7 +8,7 @@ import numpy as np
 import xxhash
 
 from pitwall.llm.components import connected_components
-from pitwall.llm.simhash_dedup import fingerprint, near_duplicates, segment_keys
+from pitwall.llm.simhash_dedup import fingerprint, near_duplicates, one_of_each, segment_keys
 from tests.llm.corpus import documents, odd_texts, sentence
 
 
@@ -78,3 +78,15 @@ def test_empty_table_and_rows_without_id(spark):
     assert near_duplicates(df.limit(0)).count() == 0
     nameless = spark.createDataFrame([(None, "a b c", None, None, None)], df.schema)
     assert {r["component_id"] for r in near_duplicates(df.union(nameless)).collect()} == {0}
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Copies under other ids, under the same id and without one; all texts are made up."""
+    rng = random.Random(9)
+    a, b, c, d = (sentence(rng, 60) for _ in range(4))
+    rows = [(5, a), (3, a), (3, a), (None, a), (7, b), (7, c), (None, d), (None, d), (9, None), (8, ""), (None, None)]
+    df = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "doc_id long, text string, content int")
+    kept = one_of_each(df)
+    assert kept.columns == df.columns and one_of_each(df.limit(0)).count() == 0
+    got = [(r["doc_id"], r["text"]) for r in kept.collect()]
+    assert len(got) == 5 and set(got) == {(3, a), (7, b), (7, c), (None, d), (8, "")}

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm import decontamination, mixing, sharding, simhash_dedup, toxicity
-from pitwall.llm.tables import written
 from pitwall.session import job_dir
 
 SHINGLE_WORDS = 3
@@ -28,14 +27,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates.
-
-    Documents without an id stay, as nothing else tells them apart.
-    """
-    groups = simhash_dedup.near_duplicates(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
-    repeats = written(groups.filter("doc_id > component_id").select(F.col("doc_id").alias("repeat_id")))
-    rows = docs.select(F.struct("*").alias("row"))
-    return rows.join(repeats, F.col("row.doc_id") == F.col("repeat_id"), "left_anti").select("row.*")
+    """One document of each group of near duplicates."""
+    return simhash_dedup.one_of_each(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -75,12 +75,14 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS,
 
 
 def mixing_plan(sized: DataFrame, **targets) -> DataFrame:
-    """Per source: source_size, target, whole ``epochs`` and the ``cut`` key of the sample.
+    """Per source: source_size, target, whole ``epochs`` and where its sample ends.
 
     ``sized`` has source, size and key per document. Its words are summed by
     key range; only the range that holds a source's cut is read by document.
-    The document at the cut is in if more than half of it fits the budget. A
-    null ``cut`` takes no document beyond the epochs.
+    Documents with a key below ``cut`` are in the sample. Of the ``cut_rows``
+    documents at the cut, which are repeats of each other, ``cut_taken`` are
+    in: those of which more than half fits the budget. A null ``cut`` takes no
+    document beyond the epochs.
     """
     ranged = sized.withColumn("range", key_range(F.col("key")))
     sums = ranged.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
@@ -103,24 +105,60 @@ def mixing_plan(sized: DataFrame, **targets) -> DataFrame:
     # and of the one before it, where a long document may end the sample early.
     last = Window.partitionBy("of").orderBy(F.desc("range"))
     near = ranges.withColumn("nth", F.row_number().over(last)).filter("nth <= 2")
-    in_range = Window.partitionBy("of", "range").orderBy("key", "size")
+    up_to_key = Window.partitionBy("of", "range").orderBy("key", "size")
+    fitting = (F.col("rest") - F.col("start")) / F.col("size")  # in copies of the document, null if it is empty
     cuts = (
         ranged.join(near.withColumnRenamed("range", "near"),
                     F.col("of").eqNullSafe(F.col("source")) & (F.col("near") == F.col("range")))
-        .withColumn("middle", F.col("before") - F.col("size") / 2 + F.sum("size").over(
-            in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .filter(F.col("middle") < F.col("rest"))
-        .groupBy("of").agg(F.max("key").alias("cut"))
+        # Repeats have one key and are counted before they meet in a window.
+        .groupBy("of", "range", "before", "rest", "key", "size").agg(F.count("*").alias("n"))
+        .withColumn("words", F.col("size") * F.col("n"))
+        .withColumn("start", F.col("before") + F.sum("words").over(up_to_key) - F.col("words"))
+        .withColumn("taken", F.when(F.col("size") > 0, F.least(F.ceil(fitting + 0.5) - 1, F.col("n")))
+                    .when(F.col("start") < F.col("rest"), F.col("n")))
+        .filter("taken > 0")
+        .groupBy("of").agg(F.max(F.struct("key", "taken", "n")).alias("last"))
     )
     return (
         sources.join(cuts, F.col("of").eqNullSafe(F.col("source")), "left")
-        .select("source", "source_size", "target", "epochs", "cut")
+        .select("source", "source_size", "target", "epochs", F.col("last.key").alias("cut"),
+                F.col("last.taken").alias("cut_taken"), F.col("last.n").alias("cut_rows"))
     )
 
 
-def copies(key: Column, epochs: Column, cut: Column) -> Column:
-    """How often the mix repeats a document of ``key``."""
-    return (epochs + F.when(key <= cut, 1).otherwise(0)).cast("long")
+def numbered(rows: DataFrame, group: str) -> DataFrame:
+    """``rows`` with ``nth``, their number from 1 within ``group``, in no particular order.
+
+    A group of any size is numbered by many tasks: each counts on from the
+    rows that earlier partitions hold.
+    """
+    placed = cut_lineage(rows.withColumn("part", F.spark_partition_id()))
+    earlier = Window.partitionBy("in_group").orderBy("in_part")
+    starts = placed.groupBy(F.col(group).alias("in_group"), F.col("part").alias("in_part")).agg(F.count("*").alias("n")).select(
+        "in_group", "in_part", (F.sum("n").over(earlier) - F.col("n")).alias("start"))
+    within = Window.partitionBy(group, "part").orderBy("part")
+    return (
+        placed.withColumn("nth", F.row_number().over(within))
+        .join(starts, F.col(group).eqNullSafe(F.col("in_group")) & (F.col("part") == F.col("in_part")))
+        .withColumn("nth", F.col("nth") + F.col("start"))
+        .drop("part", "in_group", "in_part", "start")
+    )
+
+
+def with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """``rows`` (with ``from``, their source, and ``key``), their source's plan and ``copies``.
+
+    ``copies`` says how often the mix repeats a row. Only where a sample ends
+    among repeats of one document are these numbered, to take some of them.
+    """
+    planned = rows.join(plan.withColumnRenamed("source", "of"), F.col("from").eqNullSafe(F.col("of"))).drop("of")
+    whole = (F.col("epochs") + F.when(F.col("key") <= F.col("cut"), 1).otherwise(0)).cast("long")
+    if plan.filter("cut_taken < cut_rows").isEmpty():
+        return planned.withColumn("copies", whole)
+    divided = F.coalesce((F.col("key") == F.col("cut")) & (F.col("cut_taken") < F.col("cut_rows")), F.lit(False))
+    some = numbered(planned.filter(divided), "from").withColumn(
+        "copies", (F.col("epochs") + (F.col("nth") <= F.col("cut_taken")).cast("long")).cast("long")).drop("nth")
+    return planned.filter(~divided).withColumn("copies", whole).unionByName(some)
 
 
 def prose_share(text: Column) -> Column:
@@ -139,12 +177,13 @@ def mix_documents(documents: DataFrame, seed: int = 29, **targets) -> DataFrame:
 
     ``copies`` says how often the mix repeats a document. Null and blank texts
     have size 0; a null source is a source of its own; an empty table gives an
-    empty mix. Documents equal in id and size share their draw.
+    empty mix. Documents of a source that are equal in id, size and weight
+    share their draw: the sample takes all or none of them, or some if it ends there.
     """
     sized = cut_lineage(documents.select("doc_id", "source", *_size_and_key(seed)))
-    plan = written(mixing_plan(sized.select("source", "size", "key"), **targets).withColumnRenamed("source", "of"))
-    return sized.join(plan, F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "source", "size", "source_size", "target", copies(F.col("key"), F.col("epochs"), F.col("cut")).alias("copies"))
+    plan = written(mixing_plan(sized.select("source", "size", "key"), **targets))
+    return with_copies(sized.withColumnRenamed("source", "from"), plan).select(
+        "doc_id", F.col("from").alias("source"), "size", "source_size", "target", "copies")
 
 
 def mixed_corpus(documents: DataFrame, seed: int = 29, **targets) -> DataFrame:
@@ -153,11 +192,10 @@ def mixed_corpus(documents: DataFrame, seed: int = 29, **targets) -> DataFrame:
     The plan has one row per source, so texts stay where they are while it is small.
     """
     sized = documents.select("source", *_size_and_key(seed))
-    plan = written(mixing_plan(cut_lineage(sized), **targets).select(F.col("source").alias("of"), "epochs", "cut"))
+    plan = written(mixing_plan(cut_lineage(sized), **targets))
     rows = documents.select(F.struct("*").alias("row"), F.col("source").alias("from"), _size_and_key(seed)[1])
-    repeats = F.array_repeat(F.lit(0), copies(F.col("key"), F.col("epochs"), F.col("cut")).cast("int"))
-    return (rows.join(plan, F.col("from").eqNullSafe(F.col("of")))
-            .select("row", F.explode(repeats)).select("row.*"))
+    repeats = F.array_repeat(F.lit(0), F.col("copies").cast("int"))
+    return with_copies(rows, plan).select("row", F.explode(repeats)).select("row.*")
 
 
 def _size_and_key(seed: int) -> tuple[Column, Column]:

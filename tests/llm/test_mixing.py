@@ -45,6 +45,20 @@ def test_taken_words_come_near_the_targets_and_are_reproducible(spark):
     assert sorted(map(str, rows)) == sorted(map(str, mix_documents(df.repartition(5)).collect()))
 
 
+@pytest.mark.parametrize("others", [0, 40])
+def test_copies_of_one_row_stay_near_the_target(spark, others):
+    rng = random.Random(4)
+    one = spark.createDataFrame([(7, "eight words that one row repeats many times", "a")] * 400, "doc_id long, text string, source string")
+    rest = documents(spark, [sentence(rng, 9) for _ in range(others + 100)], ["a"] * others + ["b"] * 100)
+    df = one.unionByName(rest.select("doc_id", "text", "source")).repartition(7)
+    rows = mix_documents(df).collect()
+    for source in ("a", "b"):
+        own = [r for r in rows if r["source"] == source]
+        assert abs(sum(r["size"] * r["copies"] for r in own) - own[0]["target"]) <= 9
+    assert sorted(map(str, rows)) == sorted(map(str, mix_documents(df.repartition(3)).collect()))
+    assert mixed_corpus(df).count() == sum(r["copies"] for r in rows)
+
+
 def test_corpus_repeats_rows_as_planned(spark):
     df = documents(spark, [f"{'word ' * (i % 7)}" for i in range(60)], ["x", "y"]).withColumn("size", F.lit("mine"))
     copies = {r["doc_id"]: r["copies"] for r in mix_documents(df).collect() if r["copies"]}

@@ -97,13 +97,23 @@ def host_rates(measured: DataFrame) -> DataFrame:
     return hosts.withColumn("failure_rate", (F.col("n_failed") + mean * strength) / (F.col("n_documents") + strength))
 
 
-def judge_documents(documents: DataFrame, host: Column, max_host_rate: float = MAX_HOST_RATE) -> DataFrame:
+def judge_documents(documents: DataFrame, host: Column, sites: DataFrame | None = None,
+                    max_host_rate: float = MAX_HOST_RATE) -> DataFrame:
     """The measures of every document and ``kept``: neither it nor its host failed.
 
-    The measures are written once to the checkpoint folder, as both the hosts'
-    rates and the result read them.
+    ``sites`` (doc_id, site) says which sites a document was found on. The first
+    in code-point order is its host; ``host`` stands in for documents without a
+    site, those without an id included. The measures are written once to the
+    checkpoint folder, as both the hosts' rates and the result read them.
     """
-    measured = cut_lineage(document_measures(documents, host))
+    measured = document_measures(documents, host)
+    if sites is not None:
+        found = sites.filter("doc_id IS NOT NULL AND site != ''").groupBy(F.col("doc_id").alias("found_id")).agg(F.min("site").alias("site"))
+        measured = (
+            measured.join(found, F.col("doc_id") == F.col("found_id"), "left")
+            .withColumn("host", F.coalesce("site", "host")).drop("found_id", "site")
+        )
+    measured = cut_lineage(measured)
     bad = host_rates(measured).filter(F.col("failure_rate") > max_host_rate).select(F.col("host").alias("bad_host"), F.lit(True).alias("bad"))
     return (
         measured.join(bad, F.col("host").eqNullSafe(F.col("bad_host")), "left")

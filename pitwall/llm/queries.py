@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm import (byte_pairs, decontamination, html_extraction, lexical_search, mixing, quality_rules,
@@ -27,6 +27,12 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
 
 
+def _document_of(url: Column) -> Column:
+    """The number that ends a url's path: it names the document made from that page."""
+    path = url_filter.host_and_path(url)[1]
+    return F.regexp_extract(path, r"/(\d{1,18})(?:\.\w+)?/?$", 1).try_cast("bigint")
+
+
 def score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probability that each document is toxic; a fifth of the labels is held out to test it."""
     documents = _table(spark, base_dir, "documents")
@@ -64,14 +70,13 @@ def count_document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 def filter_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listed and mined rules applied to every page's url.
 
-    The number that ends a url's path names the document made from that page;
-    its labels say whether the url led to a toxic or a poor text.
+    The labels of the document made from a page say whether its url led to a
+    toxic or a poor text.
     """
     pages = _table(spark, base_dir, "pages")
     labels = _table(spark, base_dir, "labels").select(
         "doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
-    number = F.regexp_extract(url_filter.host_and_path(F.col("url"))[1], r"/(\d{1,18})(?:\.\w+)?/?$", 1)
-    named = pages.select("url", number.try_cast("bigint").alias("doc_id"))
+    named = pages.select("url", _document_of(F.col("url")).alias("doc_id"))
     return url_filter.judge_urls(pages, named.join(labels, "doc_id").select("url", "bad"), URL_RULES)
 
 
@@ -95,9 +100,13 @@ def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def judge_quality(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Quality rules for every document, and for every source by how many of its documents fail."""
-    judged = quality_rules.judge_documents(_table(spark, base_dir, "documents"), F.col("source"))
-    return judged.withColumnRenamed("host", "source")
+    """Quality rules for every document, and for every host by how many of its documents fail.
+
+    A document's host is the site of the page it was made from, or its source if no page is known.
+    """
+    site = url_filter.site_of(url_filter.host_and_path(F.col("url"))[0])
+    sites = _table(spark, base_dir, "pages").select(_document_of(F.col("url")).alias("doc_id"), site.alias("site"))
+    return quality_rules.judge_documents(_table(spark, base_dir, "documents"), F.col("source"), sites)
 
 
 def mix_sources(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -56,6 +56,11 @@ def listed_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return fits
 
 
+def site_of(host: Column) -> Column:
+    """A host without prefixes such as ``www.`` that name a view of the same site."""
+    return F.regexp_extract(host, rf"^(?:(?:{'|'.join(SITE_PREFIXES)})\.)*(.+\..+)$", 1)
+
+
 def url_tokens(host: Column, path: Column) -> Column:
     """The distinct tokens of a url, at most nine, so that combinations stay few.
 
@@ -66,7 +71,7 @@ def url_tokens(host: Column, path: Column) -> Column:
     name = F.regexp_extract(host, r"^(.*?)\.?[^.]*\.[^.]*$", 1)
     label = F.regexp_extract(name, r"([^.]*)$", 1)
     domain = F.regexp_extract(host, r"([^.]*\.[^.]*)$", 1)
-    site = F.regexp_extract(host, rf"^(?:(?:{'|'.join(SITE_PREFIXES)})\.)*(.+\..+)$", 1)
+    site = site_of(host)
     parts = {
         "domain": domain,
         "site": F.when(site != domain, site),

@@ -46,3 +46,17 @@ def test_a_bad_host_goes_and_one_failure_does_not_condemn(spark):
     kept = {r["doc_id"]: r["kept"] for r in judge_documents(df, F.col("source")).collect()}
     assert all(kept[i] for i in range(60)) and not any(kept[i] for i in range(60, 121)) and kept[121]
     assert judge_documents(df.limit(0), F.col("source")).count() == 0
+
+
+def test_documents_are_judged_with_the_site_they_were_found_on(spark):
+    rng = random.Random(6)
+    texts = [sentence(rng, 40) for _ in range(50)] + ["short"] * 45
+    df = documents(spark, texts).withColumn("site", F.lit("mine")).withColumn("host", F.lit("mine"))
+    found = [(i, "good.org" if i < 45 else "spam.net") for i in range(94)] + [(0, "zoo.org"), (0, "good.org"), (None, "spam.net"), (94, "")]
+    sites = spark.createDataFrame(found, "doc_id long, site string")
+    rows = {r["doc_id"]: r for r in judge_documents(df, F.col("source"), sites).collect()}
+    assert len(rows) == len(texts)
+    assert {i for i, r in rows.items() if r["kept"]} == set(range(45))
+    assert rows[0]["host"] == "good.org" and rows[49]["host"] == "spam.net" and rows[94]["host"] == "a"
+    # By source alone, the five whole texts of the bad site would stay.
+    assert {r["doc_id"] for r in judge_documents(df, F.col("source")).collect() if r["kept"]} == set(range(50))

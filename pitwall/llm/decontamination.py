@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.workers import batch_by_batch
 from pitwall.session import cut_lineage, ship_package
 
 #: Edits allowed per character of an item.
@@ -137,8 +138,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, error_rate: float = E
 def _searcher(index: ItemIndex):
     shape = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]))
 
-    @F.arrow_udf(LEAKS)
     def search(texts: pa.Array) -> pa.Array:
-        return pa.array([index.search(normalised(t)) if t else [] for t in texts.to_pylist()], shape)
+        return pa.array([index.search(normalised(t.as_py() or "")) for t in texts], shape)
 
-    return search
+    return F.arrow_udf(batch_by_batch(search), LEAKS)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.components import connected_components
 from pitwall.llm.tables import written
+from pitwall.llm.workers import batch_by_batch
 from pitwall.session import cut_lineage, ship_package
 
 SHINGLE_WORDS = 3
@@ -112,8 +113,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     others. A row without doc_id gets the component of its fingerprint.
     """
     ship_package(documents.sparkSession)
-    simhash = F.arrow_udf(lambda texts: pa.array(
-        [fingerprint(t, shingle_words) for t in texts.cast(pa.binary()).to_pylist()], pa.int64()), "bigint")
+    simhash = F.arrow_udf(batch_by_batch(lambda texts: pa.array(
+        [fingerprint(t.as_py(), shingle_words) for t in texts.cast(pa.binary())], pa.int64())), "bigint")
     marked = cut_lineage(documents.select("doc_id", *carried, simhash(F.col("text").cast("string")).alias("fingerprint")))
     distinct = cut_lineage(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
     groups = connected_components(close_fingerprints(distinct.filter("id IS NOT NULL"), max_distance))

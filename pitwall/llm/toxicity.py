@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.tables import written
 from pitwall.llm.text import unsigned_unit
+from pitwall.llm.workers import release_memory
 from pitwall.session import cut_lineage, ship_package
 
 #: Characters of the longest counted sequence.
@@ -72,6 +73,9 @@ def count_sequences(texts: DataFrame) -> DataFrame:
             grams = list(toxic.keys() | ordinary.keys() | others.keys())
             columns = [np.fromiter(map(counts.__getitem__, grams), np.int64, len(grams)) for counts in (toxic, ordinary, others)]
             yield pa.RecordBatch.from_arrays([pa.array(grams, pa.string()), *map(pa.array, (sum(columns), *columns[:2]))], schema=shape)
+            del words, toxic, ordinary, others, grams, columns
+        batch = None
+        release_memory()
 
     counted = texts.filter("text IS NOT NULL").select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(
         count, "gram string, n bigint, n_toxic bigint, n_ordinary bigint")
@@ -205,6 +209,8 @@ class ToxicityModel:
             for texts in batches:
                 yield pa.array([sum(map(evidence.known.__getitem__, words)) / (len(words) + PRIOR_WORDS)
                                 for block in evidence.split(texts) for words in block], pa.float64())
+            evidence = texts = None
+            release_memory()
 
         rows = documents.select(F.struct("*").alias("row"), "text")
         if self.rare is None:

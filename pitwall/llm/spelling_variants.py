@@ -78,14 +78,23 @@ def signatures(word: Column, groups: list[str]) -> Column:
         for number, left_out in enumerate(combinations(groups, MAX_DIFFERENCE))])
 
 
-def near_words(words: DataFrame, parts: int = PARTS) -> DataFrame:
-    """Pairs (word, near) of ``words`` (word, unique) one insertion, deletion or replacement apart, in both orders."""
+def near_pairs(words: DataFrame, parts: int = PARTS) -> DataFrame:
+    """Pairs (word, near) of ``words`` (word, unique) one insertion, deletion or replacement apart, smaller word first.
+
+    The signatures take many times the room of the words, which Spark's
+    estimate leaves out: without the hint it would send them all through the
+    driver for as long as the words alone are few.
+    """
     keyed = words.select("word", F.explode(signatures(F.col("word"), letter_groups(words, parts))).alias("signature"))
     other = keyed.select(F.col("word").alias("near"), F.col("signature").alias("of"))
-    pairs = keyed.join(other, (F.col("signature") == F.col("of")) & (F.col("word") < F.col("near"))
-                       & (F.abs(F.length("word") - F.length("near")) <= 1)
-                       & (F.levenshtein("word", "near", 1) == 1)).select("word", "near").distinct()
-    pairs = cut_lineage(pairs)
+    return keyed.hint("merge").join(other, (F.col("signature") == F.col("of")) & (F.col("word") < F.col("near"))
+                                    & (F.abs(F.length("word") - F.length("near")) <= 1)
+                                    & (F.levenshtein("word", "near", 1) == 1)).select("word", "near").distinct()
+
+
+def near_words(words: DataFrame, parts: int = PARTS) -> DataFrame:
+    """The pairs of ``near_pairs`` in both orders."""
+    pairs = cut_lineage(near_pairs(words, parts))
     return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("word").alias("near")))
 
 

@@ -9,7 +9,8 @@ from collections import Counter
 import pytest
 
 from pitwall.llm import spelling_variants
-from pitwall.llm.spelling_variants import count_words, group_variants, near_words
+from pitwall.llm.spelling_variants import count_words, group_variants, near_pairs, near_words
+from pitwall.llm.tables import written
 from tests.llm.corpus import documents, odd_texts
 
 
@@ -50,6 +51,12 @@ def test_no_words_have_no_variants(spark):
     assert group_variants(none).count() == near_words(none.select("word")).count() == 0
 
 
+def test_signatures_are_not_sent_through_the_driver(spark):
+    words = written(spark.createDataFrame([(w,) for w in made_up_words(400)], "word string"))
+    plan = near_pairs(words)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_words_are_counted_over_whole_texts(spark, monkeypatch):
     texts = [*odd_texts(), "Über ÜBER über uber's a1b", "a÷b ẞa"]
     expected = Counter()

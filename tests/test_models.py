@@ -33,6 +33,14 @@ def test_exact_sample_handles_a_large_group(spark):
     assert flagged.where("_picked").count() == 4000
 
 
+def test_boosting_steps_stay_few_as_rows_grow(spark, monkeypatch):
+    assert [models.boosting_tasks(n) for n in (0, 1, 20_000, 20_001, 240_000, 1_200_000, 6_000_000, 60_000_000)] == [
+        1, 1, 1, 2, 12, 12, 12, 120]
+    monkeypatch.setattr(models, "ROWS_PER_PARTITION", 10)
+    laid_out = models.stable_layout(spark.range(400), ["id"])
+    assert laid_out.rdd.getNumPartitions() == 12 and laid_out.count() == 400
+
+
 def test_session_split_keeps_sessions_whole(spark, sf_dir):
     t = Tables(spark, sf_dir)
     rows, too_small = models.session_split(features.qualifying_features(t.qualifying_results, t.circuits))

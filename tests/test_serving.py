@@ -12,6 +12,7 @@ from pitwall import queries
 from pitwall.operators import explain, models
 from pitwall.plans import retrain, serving
 from pitwall.plans.registry import ModelRegistry
+from pitwall.sources import store
 from pitwall.sources.tables import Tables
 
 
@@ -80,7 +81,7 @@ def test_retrain_aborts_on_an_empty_range_and_promotes_a_first_fit(spark, sf_dir
     row = empty.collect()[0]
     assert row.status == "aborted" and not row.promoted and registry.promoted() is None
     first = retrain.retrain_podium_model(spark, store_path, t.feed_payloads, t.circuits, registry).collect()[0]
-    stored = spark.read.parquet(store_path).where("year BETWEEN 2022 AND 2026").count()
+    stored = store.read_store(spark, store_path).where("year BETWEEN 2022 AND 2026").count()
     assert first.status == "promoted" and first.promoted and first.rows == stored
     assert first.years == sorted(first.years) and first.train_rows + first.test_rows <= first.rows
     again = retrain.retrain_podium_model(spark, store_path, t.feed_payloads, t.circuits, registry).collect()[0]
